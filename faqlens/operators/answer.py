@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faqlens.functions import text
 from faqlens.operators.index import FaqIndex, prepare_queries, query_features
 from faqlens.operators.scoring import ScoreSpec, score
 
@@ -20,21 +21,25 @@ REASON_MIDDLE = "' 질문과의 유사도 "
 REASON_SUFFIX = ")"
 
 
-def match_texts(index: FaqIndex, texts: DataFrame, spec: ScoreSpec = ScoreSpec(), *, corpus_rows=None) -> DataFrame:
-    """Score each distinct non-null ``query_norm`` of ``texts``: ``query_norm, <id>, similarity, rank``."""
-    uniq = texts.select("query_norm").filter(F.col("query_norm").isNotNull()).distinct()
-    return score(index, query_features(index, uniq), ["query_norm"], spec, corpus_rows=corpus_rows)
+def match_texts(index: FaqIndex, texts: DataFrame, spec: ScoreSpec = ScoreSpec(), *, text_col: str = "text", corpus_rows=None) -> DataFrame:
+    """Score each distinct non-null raw text: ``text, query_norm, <id>, similarity, rank``.
 
-
-def prepared_messages(index: FaqIndex, messages: DataFrame, id_col: str = "msg_id", text_col: str = "text") -> DataFrame:
-    """``id, text, query_lower, query_norm`` per message, normalised with the index's rules."""
-    return prepare_queries(messages.select(id_col, text_col), text_col, index.rules)
+    The distinct runs first, so lower-casing, the rule chain, hashing and scoring happen
+    once per distinct text and in parallel after the shuffle.
+    """
+    uniq = texts.select(F.col(text_col).alias("text")).filter(F.col("text").isNotNull()).distinct()
+    prepared = prepare_queries(uniq, "text", index.rules).drop("query_lower")
+    return score(index, query_features(index, prepared), ["text", "query_norm"], spec, corpus_rows=corpus_rows)
 
 
-def message_matches(index: FaqIndex, prepared: DataFrame, spec: ScoreSpec = ScoreSpec(), *, id_col: str = "msg_id", corpus_rows=None) -> DataFrame:
+def message_matches(index: FaqIndex, messages: DataFrame, spec: ScoreSpec = ScoreSpec(), *, id_col: str = "msg_id", text_col: str = "text", corpus_rows=None) -> DataFrame:
     """``id, query_norm, <corpus id>, similarity, rank`` for every selected pair of each message."""
-    matches = match_texts(index, prepared, spec, corpus_rows=corpus_rows)
-    return prepared.select(id_col, "query_norm").join(matches, "query_norm")
+    matches = match_texts(index, messages, spec, text_col=text_col, corpus_rows=corpus_rows)
+    return (
+        messages.select(id_col, F.col(text_col).alias("text"))
+        .join(matches, "text")
+        .drop("text")
+    )
 
 
 def attach_texts(index: FaqIndex, df: DataFrame) -> DataFrame:
@@ -45,31 +50,39 @@ def attach_texts(index: FaqIndex, df: DataFrame) -> DataFrame:
 
 def answer_messages(
     index: FaqIndex,
-    prepared: DataFrame,
+    messages: DataFrame,
     spec: ScoreSpec = ScoreSpec(),
     *,
     id_col: str = "msg_id",
+    text_col: str = "text",
     carry: tuple[str, ...] = (),
     corpus_rows=None,
 ) -> DataFrame:
     """One answer per message: ``id, *carry, query_norm, <corpus id>, matched_question, response, similarity``.
 
     Messages whose text is null, or that have no eligible candidate, keep their row with
-    null answer fields.
+    null answer fields (``query_norm`` is still filled when the text is not null).
     """
     cid = index.id_col
-    best = match_texts(index, prepared, spec, corpus_rows=corpus_rows).filter(F.col("rank") == 1).drop("rank")
-    out = prepared.select(id_col, *carry, "query_norm").join(best, "query_norm", "left")
+    best = match_texts(index, messages, spec, text_col=text_col, corpus_rows=corpus_rows).filter(F.col("rank") == 1).drop("rank")
+    msgs = messages.select(id_col, *carry, F.col(text_col).alias("text"))
+    out = msgs.join(best, "text", "left")
+    if spec.word_candidates or corpus_rows is not None:
+        # a text without any eligible candidate still has a normalised form
+        out = out.withColumn(
+            "query_norm",
+            F.when(F.col("text").isNotNull() & F.col("query_norm").isNull(), _norm_expr(index)).otherwise(F.col("query_norm")),
+        )
     out = attach_texts(index, out)
     return out.select(id_col, *carry, "query_norm", cid, "matched_question", "response", "similarity")
 
 
+def _norm_expr(index: FaqIndex) -> F.Column:
+    return text.normalise(text.fold_case(F.col("text")), index.rules)
+
+
 def explain(matched_question: F.Column, similarity: F.Column) -> F.Column:
     """The bot's reason line: matched normalised question and the similarity as a double."""
     return F.concat(
         F.lit(REASON_PREFIX), matched_question, F.lit(REASON_MIDDLE), similarity.cast("string"), F.lit(REASON_SUFFIX)
     )
-
-
-def distinct_messages_with_text(messages: DataFrame, cols=("msg_id", "text")) -> DataFrame:
-    return messages.select(*cols).dropDuplicates(["msg_id"])

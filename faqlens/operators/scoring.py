@@ -35,7 +35,8 @@ from pyspark.sql import types as T
 from faqlens.operators.index import FaqIndex
 
 CELL_BUDGET = 2_000_000  # dense (query x corpus) or (posting x corpus) cells per step
-DENSE_WIDTH_LIMIT = 8192  # feature spaces up to this width use a dense corpus block
+DENSE_WIDTH_LIMIT = 8192  # feature spaces up to this width may use a dense corpus block
+DENSE_SHARE = 0.35  # ...when matching postings exceed this share of a dense pass
 DENSE_CACHE_CELLS = 24_000_000  # per-worker cache of dense corpus blocks (~190 MB)
 MAX_BROADCAST_POSTINGS = 4_000_000
 CORPUS_BLOCK_ROWS = 20_000
@@ -174,8 +175,8 @@ def _dots_dense(cb: CorpusBlock, n_q, q_rows, q_feat, q_w) -> np.ndarray:
     return dots
 
 
-def _dots_sparse(cb: CorpusBlock, n_q, q_rows, q_feat, q_w) -> np.ndarray:
-    """Sparse x sparse through a feature-sorted copy of the corpus postings."""
+def _feature_sorted(cb: CorpusBlock):
+    """Corpus postings sorted by feature: (features, rows, weights), cached per worker."""
     key = (cb.token, -1)
     fs = _DENSE_CACHE.get(key)
     if fs is None:
@@ -183,16 +184,18 @@ def _dots_sparse(cb: CorpusBlock, n_q, q_rows, q_feat, q_w) -> np.ndarray:
         order = np.argsort(cb.feat, kind="stable")
         fs = np.stack([cb.feat[order].astype(np.float64), rows[order].astype(np.float64), cb.weight[order]])
         _cache_put(key, fs)
-    f_sorted, r_sorted, w_sorted = fs[0], fs[1].astype(np.int64), fs[2]
+    return fs[0], fs[1].astype(np.int64), fs[2]
+
+
+def _dots_sparse(cb: CorpusBlock, n_q, q_rows, q_feat, q_w, lo, cnt) -> np.ndarray:
+    """Sparse x sparse: every query posting meets the corpus postings of its feature."""
+    _, r_sorted, w_sorted = _feature_sorted(cb)
     out = np.zeros(n_q * cb.n, dtype=np.float64)
-    lo = np.searchsorted(f_sorted, q_feat, "left")
-    hi = np.searchsorted(f_sorted, q_feat, "right")
-    cnt = hi - lo
     csum = np.cumsum(cnt)
     start = 0
     while start < len(cnt):
         base = csum[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(csum, base + CELL_BUDGET, "right")))
+        end = max(start + 1, int(np.searchsorted(csum, base + 4 * CELL_BUDGET, "right")))
         c = cnt[start:end]
         tot = int(c.sum())
         if tot:
@@ -207,9 +210,19 @@ def _dots_sparse(cb: CorpusBlock, n_q, q_rows, q_feat, q_w) -> np.ndarray:
 
 
 def dot_products(cb: CorpusBlock, n_q, q_rows, q_feat, q_w) -> np.ndarray:
-    if cb.width <= DENSE_WIDTH_LIMIT:
+    """Query x corpus dot products for one sub-batch.
+
+    The sparse product touches only matching postings; when those are a large share of
+    a dense pass (long, varied texts), the dense corpus block is cheaper.
+    """
+    if len(q_rows) == 0 or cb.n == 0:
+        return np.zeros((n_q, cb.n), dtype=np.float64)
+    f_sorted, _, _ = _feature_sorted(cb)
+    lo = np.searchsorted(f_sorted, q_feat, "left")
+    cnt = np.searchsorted(f_sorted, q_feat, "right") - lo
+    if cb.width <= DENSE_WIDTH_LIMIT and cnt.sum() > DENSE_SHARE * len(q_rows) * cb.n:
         return _dots_dense(cb, n_q, q_rows, q_feat, q_w)
-    return _dots_sparse(cb, n_q, q_rows, q_feat, q_w)
+    return _dots_sparse(cb, n_q, q_rows, q_feat, q_w, lo, cnt)
 
 
 # ---------------------------------------------------------------- selection
@@ -222,12 +235,22 @@ def rounded_key(sim: np.ndarray) -> np.ndarray:
 
 def top_k(sim: np.ndarray, valid: np.ndarray, k: int):
     """Per row, the first k valid columns by (rounded similarity desc, column asc)."""
-    r = np.where(valid, rounded_key(sim), -np.inf)
+    r = rounded_key(sim) if valid is None else np.where(valid, rounded_key(sim), -np.inf)
     n = r.shape[1]
     kk = min(k, n)
     if kk == 0 or r.shape[0] == 0:
         e = np.zeros(0, dtype=np.int64)
         return e, e, e
+    if kk == 1:
+        # columns are in ascending id order, so the first maximum is the tie-break winner
+        cols = np.argmax(r, axis=1)
+        rows = np.arange(r.shape[0])
+        if valid is not None:
+            ok = valid[rows, cols]
+            rows, cols = rows[ok], cols[ok]
+        return rows, cols, np.ones(len(rows), dtype=np.int64)
+    if valid is None:
+        valid = np.ones(r.shape, dtype=bool)
     t = -np.partition(-r, kk - 1, axis=1)[:, kk - 1]
     rows, cols = np.nonzero((r >= t[:, None]) & valid)
     order = np.lexsort((cols, -r[rows, cols], rows))
@@ -258,21 +281,19 @@ def _score(cb: CorpusBlock, n_q, q_rows, q_feat, q_w, self_ids, spec: ScoreSpec)
     denom = q_norm[:, None] * cb.norms[None, :]
     with np.errstate(invalid="ignore", divide="ignore"):
         sim = np.where(denom > 0, dots / np.where(denom > 0, denom, 1.0), 0.0)
-    valid = np.ones(sim.shape, dtype=bool)
+    valid = None
     if spec.exclude_self and self_ids is not None:
-        valid &= cb.ids[None, :] != self_ids[:, None]
+        valid = cb.ids[None, :] != self_ids[:, None]
     if spec.only_greater and self_ids is not None:
-        valid &= cb.ids[None, :] > self_ids[:, None]
+        valid = cb.ids[None, :] > self_ids[:, None]
     if spec.word_candidates:
         wm = q_feat < cb.word_width
-        wdots = dot_products(cb, n_q, q_rows[wm], q_feat[wm], q_w[wm])
-        valid &= wdots > 0
+        wdots = dot_products(cb, n_q, q_rows[wm], q_feat[wm], q_w[wm]) > 0
+        valid = wdots if valid is None else valid & wdots
     if spec.mode == "topk":
         return top_k(sim, valid, spec.k) + (sim,)
-    if spec.mode == "positive":
-        rows, cols = np.nonzero(valid & (sim > 0))
-    else:
-        rows, cols = np.nonzero(valid & (rounded_key(sim) >= round(spec.threshold * ROUND_SCALE)))
+    keep = sim > 0 if spec.mode == "positive" else rounded_key(sim) >= round(spec.threshold * ROUND_SCALE)
+    rows, cols = np.nonzero(keep if valid is None else keep & valid)
     return rows, cols, np.zeros(len(rows), dtype=np.int64), sim
 
 

@@ -16,6 +16,7 @@ from faqlens.functions.rules import RuleSet, load_rules
 from faqlens.operators import answer as ans
 from faqlens.operators import features
 from faqlens.operators.index import FaqIndex, build_index, normalised_corpus, query_features, query_postings
+from faqlens.operators.index import prepare_queries as prep_queries
 from faqlens.operators.scoring import ScoreSpec
 from faqlens.sources.tables import distinct_messages, read_table
 
@@ -67,9 +68,7 @@ def stem_endings(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct message lower-cased and normalised into a query."""
     rules = rules_of(spark, data_dir)
-    from faqlens.operators.index import prepare_queries as prep
-
-    return prep(messages(spark, data_dir), "text", rules).select("msg_id", "text", "query_lower", "query_norm")
+    return prep_queries(messages(spark, data_dir), "text", rules).select("msg_id", "text", "query_lower", "query_norm")
 
 
 def _indexed_norm(spark, data_dir) -> DataFrame:
@@ -173,7 +172,7 @@ def build_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_query_counts(spark, data_dir, index: FaqIndex) -> DataFrame:
-    prepared = ans.prepared_messages(index, messages(spark, data_dir)).filter(F.col("text").isNotNull())
+    prepared = prep_queries(messages(spark, data_dir).filter(F.col("text").isNotNull()), "text", index.rules)
     return query_features(index, prepared)
 
 
@@ -214,34 +213,34 @@ def vector_norms(spark: SparkSession, data_dir: str) -> DataFrame:
 def cosine_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (message, corpus row) pair with a positive cosine."""
     index = corpus_index(spark, data_dir)
-    prepared = ans.prepared_messages(index, messages(spark, data_dir))
+    prepared = messages(spark, data_dir)
     pairs = ans.message_matches(index, prepared, ScoreSpec(mode="positive"))
     return pairs.select("msg_id", "qa_id", "similarity")
 
 
 def best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     index = corpus_index(spark, data_dir)
-    prepared = ans.prepared_messages(index, messages(spark, data_dir))
+    prepared = messages(spark, data_dir)
     return ans.message_matches(index, prepared).select("msg_id", "qa_id", "similarity")
 
 
 def top_k_matches(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     index = corpus_index(spark, data_dir)
-    prepared = ans.prepared_messages(index, messages(spark, data_dir))
+    prepared = messages(spark, data_dir)
     pairs = ans.message_matches(index, prepared, ScoreSpec(k=k))
     return pairs.select("msg_id", "rank", "qa_id", "similarity")
 
 
 def lookup_response(spark: SparkSession, data_dir: str) -> DataFrame:
     index = corpus_index(spark, data_dir)
-    prepared = ans.prepared_messages(index, messages(spark, data_dir))
+    prepared = messages(spark, data_dir)
     best = ans.message_matches(index, prepared).select("msg_id", "qa_id")
     return ans.attach_texts(index, best).select("msg_id", "qa_id", "matched_question", "response")
 
 
 def explain_match(spark: SparkSession, data_dir: str) -> DataFrame:
     index = corpus_index(spark, data_dir)
-    prepared = ans.prepared_messages(index, messages(spark, data_dir))
+    prepared = messages(spark, data_dir)
     best = ans.message_matches(index, prepared).select("msg_id", "qa_id", "similarity")
     return ans.attach_texts(index, best).select(
         "msg_id", "qa_id", "response", ans.explain(F.col("matched_question"), F.col("similarity")).alias("reason")
@@ -250,7 +249,7 @@ def explain_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _answers(spark, data_dir, spec: ScoreSpec = ScoreSpec(), **index_kw) -> DataFrame:
     index = corpus_index(spark, data_dir, **index_kw)
-    prepared = ans.prepared_messages(index, messages(spark, data_dir))
+    prepared = messages(spark, data_dir)
     return ans.answer_messages(index, prepared, spec)
 
 
