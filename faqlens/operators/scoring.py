@@ -40,6 +40,7 @@ DENSE_SHARE = 0.35  # ...when matching postings exceed this share of a dense pas
 DENSE_CACHE_CELLS = 24_000_000  # per-worker cache of dense corpus blocks (~190 MB)
 MAX_BROADCAST_POSTINGS = 4_000_000
 CORPUS_BLOCK_ROWS = 20_000
+BLOCK_POSTINGS = 2_000_000  # corpus postings per block in the block plan
 QUERY_BLOCK_ROWS = 200_000
 ROUND_SCALE = 1e9
 
@@ -393,12 +394,12 @@ def score(
         return queries.mapInArrow(run, schema)
 
     return _score_blocked(
-        queries, corpus, key_cols, spec, id_col, idf_w, idf_c, n_rows, corpus_block_rows, query_block_rows, schema
+        queries, corpus, key_cols, spec, id_col, idf_w, idf_c, n_rows, nnz, corpus_block_rows, query_block_rows, schema
     )
 
 
-def _score_blocked(queries, corpus, key_cols, spec, id_col, idf_w, idf_c, n_rows, corpus_block_rows, query_block_rows, schema):
-    n_cb = max(1, math.ceil(n_rows / corpus_block_rows))
+def _score_blocked(queries, corpus, key_cols, spec, id_col, idf_w, idf_c, n_rows, nnz, corpus_block_rows, query_block_rows, schema):
+    n_cb = max(1, math.ceil(n_rows / corpus_block_rows), math.ceil(nnz / BLOCK_POSTINGS))
     n_q = queries.count()
     n_qb = max(1, math.ceil(n_q / query_block_rows))
     key_hash = F.xxhash64(*[F.col(c) for c in key_cols])
