@@ -382,9 +382,7 @@ def score(
         n_rows, nnz = int(st["n"]), int(st["nnz"])
 
     if nnz <= max_broadcast_postings and n_rows <= max_broadcast_postings:
-        tbl = corpus.toArrow()
-        cb = corpus_block(tbl.column(id_col).to_numpy(), tbl.column("wc"), tbl.column("cc"), idf_w, idf_c)
-        bc = queries.sparkSession.sparkContext.broadcast((cb, idf_w, idf_c))
+        bc = _corpus_broadcast(index, corpus, corpus_rows is None)
 
         def run(batches):
             block, iw, ic = bc.value
@@ -398,6 +396,20 @@ def score(
     )
 
 
+def _corpus_broadcast(index: FaqIndex, corpus: DataFrame, cacheable: bool):
+    """Broadcast the weighted corpus once per index (reused by every micro-batch)."""
+    cached = getattr(index, "_broadcast", None)
+    if cacheable and cached is not None:
+        return cached
+    tbl = corpus.toArrow()
+    idf_w, idf_c = index.word_idf_values, index.char_idf_values
+    cb = corpus_block(tbl.column(index.id_col).to_numpy(), tbl.column("wc"), tbl.column("cc"), idf_w, idf_c)
+    bc = corpus.sparkSession.sparkContext.broadcast((cb, idf_w, idf_c))
+    if cacheable:
+        index._broadcast = bc
+    return bc
+
+
 def _score_blocked(queries, corpus, key_cols, spec, id_col, idf_w, idf_c, n_rows, nnz, corpus_block_rows, query_block_rows, schema):
     n_cb = max(1, math.ceil(n_rows / corpus_block_rows), math.ceil(nnz / BLOCK_POSTINGS))
     n_q = queries.count()

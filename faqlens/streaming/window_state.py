@@ -1,0 +1,96 @@
+"""Event-time windows with a per-row lateness rule, as group state keyed by window.
+
+A row belongs to the window of its send time and counts only if it was received no
+later than the window's end plus an allowance. That rule depends on the row alone, so
+counts do not depend on micro-batch boundaries. A window is emitted once the watermark
+(latest receive time minus an arrival tolerance) passes its end plus the allowance --
+from then on no countable row can arrive. Message ids are kept in the window's state,
+so a row delivered twice counts once.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+from pyspark.sql import types as T
+
+STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType())])
+
+VOLUME_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("window_end", T.TimestampNTZType()),
+        T.StructField("n_messages", T.LongType()),
+        T.StructField("n_sessions", T.LongType()),
+        T.StructField("n_users", T.LongType()),
+    ]
+)
+
+QUALITY_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("n_answered", T.LongType()),
+        T.StructField("n_no_overlap", T.LongType()),
+        T.StructField("avg_similarity", T.DoubleType()),
+    ]
+)
+
+
+def _ms(ts) -> int:
+    return int(pd.Timestamp(ts).value // 1_000_000)
+
+
+def make_window_counter(kind: str, window_ms: int):
+    """State function for ``kind`` 'volume' (messages, sessions, users) or 'quality'
+    (answers, zero-similarity answers, mean similarity)."""
+
+    def emit(start_ms: int, st: dict) -> pd.DataFrame:
+        start = pd.Timestamp(start_ms, unit="ms")
+        if kind == "volume":
+            ids = st["ids"]
+            return pd.DataFrame(
+                {
+                    "window_start": [start],
+                    "window_end": [start + pd.Timedelta(milliseconds=window_ms)],
+                    "n_messages": [len(ids)],
+                    "n_sessions": [len({v[0] for v in ids.values()})],
+                    "n_users": [len({v[1] for v in ids.values()})],
+                }
+            )
+        sims = list(st["ids"].values())
+        return pd.DataFrame(
+            {
+                "window_start": [start],
+                "n_answered": [len(sims)],
+                "n_no_overlap": [sum(1 for s in sims if s == 0.0)],
+                "avg_similarity": [sum(sims) / len(sims) if sims else None],
+            }
+        )
+
+    def count(key, batches, state):
+        start_ms = _ms(key[0])
+        if state.hasTimedOut:
+            st = json.loads(state.get[0])
+            state.remove()
+            if st["ids"]:
+                yield emit(start_ms, st)
+            return
+        st = json.loads(state.get[0]) if state.exists else {"ids": {}, "deadline": None}
+        for pdf in batches:
+            if len(pdf) and st["deadline"] is None:
+                st["deadline"] = int(pdf["deadline_ms"].iloc[0])
+            for r in pdf.itertuples(index=False):
+                mid = str(int(r.msg_id))
+                if mid in st["ids"]:
+                    continue
+                if kind == "volume":
+                    st["ids"][mid] = [int(r.session_id), int(r.user_id)]
+                else:
+                    st["ids"][mid] = float(r.similarity)
+        if st["deadline"] is None or st["deadline"] <= state.getCurrentWatermarkMs():
+            return  # arrived after the window was emitted: beyond the arrival tolerance
+        state.update((json.dumps(st),))
+        state.setTimeoutTimestamp(st["deadline"])
+
+    return count
