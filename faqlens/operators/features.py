@@ -82,7 +82,7 @@ def weight_rows(tf: DataFrame, idf: DataFrame, id_cols: list[str], offset: int =
 
 
 def vector_stats(features: Column) -> tuple[Column, Column]:
-    """(nnz, norm) of an array<struct<feature, weight>> column."""
+    """(nnz, norm) of an array<struct<index, value>> column."""
     nnz = F.size(features).cast("int")
-    sq = F.aggregate(features, F.lit(0.0), lambda acc, e: acc + e["weight"] * e["weight"])
+    sq = F.aggregate(features, F.lit(0.0), lambda acc, e: acc + e["value"] * e["value"])
     return nnz, F.sqrt(sq)

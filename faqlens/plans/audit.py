@@ -278,3 +278,14 @@ def unscorable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("chars").cast("int").alias("n_char_tokens"),
     )
 
+
+
+# Plain-SQL statement (DuckDB) of validate_suffix_rules, for tests.
+SUFFIX_RULE_ISSUES_SQL = """
+SELECT rule_id, 'bad_stage' AS issue FROM suffix_rules WHERE stage IS NULL OR stage NOT IN ('particle', 'ending')
+UNION ALL SELECT rule_id, 'empty_suffix' FROM suffix_rules WHERE suffix IS NULL OR suffix = ''
+UNION ALL SELECT r.rule_id, 'duplicate_suffix' FROM suffix_rules r
+  WHERE r.active AND (SELECT count(*) FROM suffix_rules o WHERE o.active AND o.stage = r.stage AND o.suffix = r.suffix) >= 2
+UNION ALL SELECT rule_id, 'null_replacement' FROM suffix_rules WHERE replacement IS NULL
+UNION ALL SELECT rule_id, 'inactive' FROM suffix_rules WHERE NOT active
+"""

@@ -217,3 +217,60 @@ def answers_by_channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(answered & (F.col("similarity") == 0), 1)).alias("n_no_overlap"),
         F.avg(F.when(answered, F.col("similarity"))).alias("avg_similarity"),
     )
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Plain-SQL statements of what some of the jobs above return, over the tables registered
+# as views under their own names. Tests compare the Spark jobs with them.
+
+MESSAGES_BEFORE_EXIT_SQL = """
+WITH m AS (SELECT DISTINCT ON (msg_id) msg_id, session_id, seq, text FROM chat_messages),
+e AS (SELECT session_id, min(seq) AS exit_seq FROM m WHERE lower(text) = '종료' GROUP BY session_id)
+SELECT m.msg_id, m.session_id, m.seq, m.text
+FROM m LEFT JOIN e USING (session_id)
+WHERE e.exit_seq IS NULL OR m.seq < e.exit_seq
+"""
+
+MESSAGES_AFTER_EXIT_PER_DAY_SQL = """
+WITH m AS (SELECT DISTINCT ON (msg_id) msg_id, session_id, seq, text, sent_at FROM chat_messages),
+e AS (SELECT session_id, min(seq) AS exit_seq FROM m WHERE lower(text) = '종료' GROUP BY session_id)
+SELECT CAST(m.sent_at AS DATE) AS day, count(*) AS n_messages, count(DISTINCT m.session_id) AS n_sessions
+FROM m JOIN e USING (session_id)
+WHERE m.seq > e.exit_seq OR (m.seq = e.exit_seq AND NOT coalesce(lower(m.text) = '종료', false))
+GROUP BY 1
+"""
+
+NEAR_MISS_EXITS_SQL = r"""
+WITH m AS (SELECT DISTINCT ON (msg_id) msg_id, session_id, seq, text FROM chat_messages),
+e AS (SELECT DISTINCT session_id FROM m WHERE lower(text) = '종료'),
+t AS (
+  SELECT *, regexp_replace(
+      regexp_replace(lower(text),
+        '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
+        '', 'g'),
+      '[.!?]+$', '') AS bare
+  FROM m
+)
+SELECT t.msg_id, t.session_id, t.seq, t.text, e.session_id IS NOT NULL AS session_exited
+FROM t LEFT JOIN e USING (session_id)
+WHERE lower(t.text) <> '종료' AND t.bare = '종료'
+"""
+
+LATENESS_PER_DAY_SQL = """
+WITH m AS (SELECT DISTINCT ON (msg_id) msg_id, sent_at, received_at FROM chat_messages),
+l AS (SELECT sent_at, (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS lag FROM m)
+SELECT CAST(sent_at AS DATE) AS day, count(*) AS n_messages,
+       count(*) FILTER (WHERE lag > 60) AS n_late,
+       count(*) FILTER (WHERE lag > 86400) AS n_very_late,
+       max(lag) AS max_lag_seconds
+FROM l GROUP BY 1
+"""
+
+CLIENT_RETRIES_SQL = """
+WITH m AS (SELECT DISTINCT ON (msg_id) msg_id, session_id, seq, text, sent_at FROM chat_messages)
+SELECT session_id, seq, text,
+       first(msg_id ORDER BY sent_at, msg_id) AS first_msg_id,
+       CAST(count(*) AS INTEGER) AS n_copies,
+       min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at
+FROM m GROUP BY session_id, seq, text HAVING count(*) >= 2
+"""

@@ -41,7 +41,7 @@ def make_exit_cut(columns: list[str], exit_word: str, timeout_ms: int):
     """Build the ``applyInPandasWithState`` function for the exit cut.
 
     ``columns`` are the message columns passed through; they must include ``msg_id``,
-    ``seq`` and ``text``. Timestamps travel as ISO strings inside the state.
+    ``seq`` and ``text``. Timestamps travel as epoch microseconds inside the state.
     """
 
     def release(rows: list[dict]) -> pd.DataFrame:
@@ -101,7 +101,7 @@ def _portable(r: dict) -> dict:
     out = {}
     for k, v in r.items():
         if isinstance(v, pd.Timestamp):
-            out[k] = {"__ts": v.isoformat()}
+            out[k] = {"__us": int(v.value // 1000)}
         elif v is None or (isinstance(v, float) and pd.isna(v)):
             out[k] = None
         elif hasattr(v, "item"):
@@ -113,6 +113,7 @@ def _portable(r: dict) -> dict:
 
 def _restore(pdf: pd.DataFrame) -> pd.DataFrame:
     for c in pdf.columns:
-        if pdf[c].map(lambda v: isinstance(v, dict) and "__ts" in v).any():
-            pdf[c] = pd.to_datetime(pdf[c].map(lambda v: v["__ts"] if isinstance(v, dict) else None))
+        if pdf[c].map(lambda v: isinstance(v, dict) and "__us" in v).any():
+            us = pdf[c].map(lambda v: v["__us"] if isinstance(v, dict) else None)
+            pdf[c] = pd.to_datetime(us, unit="us")
     return pdf
