@@ -415,10 +415,11 @@ def _score_blocked(queries, corpus, key_cols, spec, id_col, idf_w, idf_c, n_rows
     n_q = queries.count()
     n_qb = max(1, math.ceil(n_q / query_block_rows))
     key_hash = F.xxhash64(*[F.col(c) for c in key_cols])
-    q = queries.withColumn("qb", F.pmod(key_hash, F.lit(n_qb))).withColumn(
+    # block keys must have one type on both sides, or the two sides hash differently
+    q = queries.withColumn("qb", F.pmod(key_hash, F.lit(n_qb)).cast("int")).withColumn(
         "cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)))
     )
-    c = corpus.withColumn("cb", F.pmod(F.xxhash64(id_col), F.lit(n_cb))).withColumn(
+    c = corpus.withColumn("cb", F.pmod(F.xxhash64(id_col), F.lit(n_cb)).cast("int")).withColumn(
         "qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))
     )
     keys = list(key_cols)
