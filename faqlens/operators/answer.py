@@ -28,10 +28,25 @@ def match_texts(index: FaqIndex, texts: DataFrame, spec: ScoreSpec = ScoreSpec()
     once per distinct text and in parallel after the shuffle.
     """
     uniq = texts.select(F.col(text_col).alias("text")).filter(F.col("text").isNotNull()).distinct()
+    uniq = uniq.repartition(cpu_partitions(uniq))
     prepared = prepare_queries(uniq, "text", index.rules).drop("query_lower")
     return score(index, query_features(index, prepared), ["text", "query_norm"], spec, corpus_rows=corpus_rows)
 
 
+def cpu_partitions(df: DataFrame) -> int:
+    """Partitions for CPU-heavy per-row work: at least two per core.
+
+    Adaptive execution sizes shuffle partitions by bytes, which merges a few megabytes
+    of distinct texts into a handful of tasks although each text costs a regex chain,
+    hashing and a corpus-wide scoring pass. An explicit count keeps every core busy;
+    it is never fewer than the configured shuffle partitions, so large inputs keep
+    their usual split.
+    """
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(2 * spark.sparkContext.defaultParallelism, shuffle)
+
+
 def message_matches(index: FaqIndex, messages: DataFrame, spec: ScoreSpec = ScoreSpec(), *, id_col: str = "msg_id", text_col: str = "text", corpus_rows=None) -> DataFrame:
     """``id, query_norm, <corpus id>, similarity, rank`` for every selected pair of each message."""
     matches = match_texts(index, messages, spec, text_col=text_col, corpus_rows=corpus_rows)

@@ -191,3 +191,21 @@ def test_case_does_not_change_answer(spark, sf001):
     index = retrieval.corpus_index(spark, sf001)
     got = ask(spark, index, ["BMI 천식이 계속돼요", "bmi 천식이 계속돼요"])
     assert got[0].qa_id == got[1].qa_id and got[0].query_norm == got[1].query_norm
+
+
+def test_lsh_answers_are_bounded_by_exact(spark, sf001):
+    from faqlens.plans import approximate
+
+    exact = {r.msg_id: (r.qa_id, r.similarity) for r in retrieval.answer_questions(spark, sf001).collect()}
+    approx = approximate.answer_questions_lsh(spark, sf001).collect()
+    assert {r.msg_id for r in approx} == set(exact)
+    agree = found = 0
+    for r in approx:
+        if r.qa_id is None:
+            continue
+        found += 1
+        qa, sim = exact[r.msg_id]
+        assert r.similarity <= sim + 1e-9  # a candidate can never beat the exhaustive best
+        agree += r.qa_id == qa or math.isclose(r.similarity, sim, abs_tol=1e-9)
+    assert found > 0.5 * len(approx)
+    assert agree > 0.5 * found
