@@ -8,10 +8,11 @@ seen, the smallest exit position, and the messages still waiting for an earlier
 position. Messages at or after the exit are dropped the moment the exit is known, even
 when they arrived first.
 
-State of a session is removed once the event-time watermark (latest receive time minus
-the allowed arrival disorder) passes the session's last receive time plus
-``idle_timeout``; any waiting messages before a known exit are then released, on the
-view that a missing earlier position will not come.
+State of a session is removed after ``idle_timeout`` without new rows -- measured in
+processing time by default, which keeps the cut exact whatever the arrival order, or
+in event time (receive time minus an allowed arrival disorder) when a watermark is
+given. Any waiting messages before a known exit are then released, on the view that a
+missing earlier position will not come.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def _frontier(seqs: set[int]) -> int:
     return f
 
 
-def make_exit_cut(columns: list[str], exit_word: str, timeout_ms: int):
+def make_exit_cut(columns: list[str], exit_word: str, timeout_ms: int, event_time: bool = False):
     """Build the ``applyInPandasWithState`` function for the exit cut.
 
     ``columns`` are the message columns passed through; they must include ``msg_id``,
@@ -63,7 +64,7 @@ def make_exit_cut(columns: list[str], exit_word: str, timeout_ms: int):
         waiting = st["waiting"]
         last = st.get("last", 0)
         for pdf in batches:
-            if len(pdf):
+            if len(pdf) and event_time:
                 last = max(last, int(pdf["event_ms"].max()))
             for r in pdf.to_dict("records"):
                 mid = int(r["msg_id"])
@@ -90,7 +91,10 @@ def make_exit_cut(columns: list[str], exit_word: str, timeout_ms: int):
         state.update(
             (json.dumps({"ids": sorted(ids), "seqs": sorted(seqs), "exit": exit_seq, "waiting": keep, "last": last}),)
         )
-        state.setTimeoutTimestamp(max(last + timeout_ms, state.getCurrentWatermarkMs() + 1))
+        if event_time:
+            state.setTimeoutTimestamp(max(last + timeout_ms, state.getCurrentWatermarkMs() + 1))
+        else:
+            state.setTimeoutDuration(timeout_ms)
         if out:
             yield _restore(release(out))
 
