@@ -110,25 +110,6 @@ def tfidf_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_index(spark, data_dir).postings()
 
 
-def channel_summaries(index: FaqIndex) -> DataFrame:
-    """Per indexed row and channel: non-zero count and sum of squared weights."""
-    p = index.postings().withColumn("is_word", F.col("feature") < index.n_buckets)
-    agg = p.groupBy(index.id_col).agg(
-        F.sum(F.col("is_word").cast("int")).alias("word_nnz"),
-        F.sum((~F.col("is_word")).cast("int")).alias("char_nnz"),
-        F.sum(F.when(F.col("is_word"), F.col("weight") ** 2).otherwise(0.0)).alias("word_sq"),
-        F.sum(F.when(~F.col("is_word"), F.col("weight") ** 2).otherwise(0.0)).alias("char_sq"),
-    )
-    return index.rows.select(index.id_col, "question_norm").join(agg, index.id_col, "left").select(
-        index.id_col,
-        "question_norm",
-        F.coalesce("word_nnz", F.lit(0)).cast("int").alias("word_nnz"),
-        F.coalesce("char_nnz", F.lit(0)).cast("int").alias("char_nnz"),
-        F.coalesce("word_sq", F.lit(0.0)).alias("word_sq"),
-        F.coalesce("char_sq", F.lit(0.0)).alias("char_sq"),
-    )
-
-
 def join_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word- and character-channel summaries side by side, keyed by qa_id.
 
