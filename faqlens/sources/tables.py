@@ -96,13 +96,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per msg_id. Rows sharing a msg_id are identical redeliveries.
 
-    Projecting first keeps the shuffle narrow; ``dropDuplicates`` on the key then
-    combines map-side, so a hot account's repeats collapse before the exchange.
+    Because copies are identical in every column, a ``distinct`` over the projected
+    columns keeps exactly one row per msg_id; it runs as a hash aggregate with map-side
+    combining (a keyed ``dropDuplicates`` would need a sort-based ``first`` over the
+    string columns). Projecting first keeps the shuffle narrow.
     """
     cols = columns or messages.columns
     if "msg_id" not in cols:
         cols = ["msg_id", *cols]
-    return messages.select(*cols).dropDuplicates(["msg_id"])
+    return messages.select(*cols).distinct()
 
 
 def utc_day(ts_col: str) -> F.Column:
