@@ -99,8 +99,8 @@ def test_word_candidates(spark):
     assert got[1].qa_id is None and got[1].query_norm == "zeta"
 
 
-def brute_force(spark, data_dir):
-    """Answers from MLlib vectors and a dense NumPy cosine, ranked the same way."""
+def dense_scores(spark, data_dir):
+    """(message ids, corpus ids, similarity matrix) from MLlib vectors and a NumPy cosine."""
     rules = retrieval.rules_of(spark, data_dir)
     qa = spark.read.parquet(f"{data_dir}/qa_pairs.parquet").filter("question is not null")
     qa = qa.withColumn("qn", text.normalise(F.col("question"), rules))
@@ -127,6 +127,12 @@ def brute_force(spark, data_dir):
     mid, qm = vecs(feats(msgs), "msg_id")
     den = np.linalg.norm(qm, axis=1)[:, None] * np.linalg.norm(cm, axis=1)[None, :]
     sim = np.where(den > 0, (qm @ cm.T) / np.where(den > 0, den, 1.0), 0.0)
+    return mid, cid, sim
+
+
+def brute_force(spark, data_dir):
+    """Answers from MLlib vectors and a dense NumPy cosine, ranked the same way."""
+    mid, cid, sim = dense_scores(spark, data_dir)
     best = np.array([np.lexsort((cid, -np.round(s, 9)))[0] for s in sim])
     return {int(m): (int(cid[b]), float(sim[i, b])) for i, (m, b) in enumerate(zip(mid, best))}
 
@@ -209,3 +215,17 @@ def test_lsh_answers_are_bounded_by_exact(spark, sf001):
         agree += r.qa_id == qa or math.isclose(r.similarity, sim, abs_tol=1e-9)
     assert found > 0.5 * len(approx)
     assert agree > 0.5 * found
+
+
+def test_all_scores_and_top_three_match_mllib(spark, sf001):
+    mid, cid, sim = dense_scores(spark, sf001)
+    row = {int(m): i for i, m in enumerate(mid)}
+    col = {int(c): j for j, c in enumerate(cid)}
+    pairs = retrieval.cosine_scores(spark, sf001).collect()
+    assert len(pairs) == int((sim > 0).sum())
+    for r in pairs:
+        assert math.isclose(r.similarity, sim[row[r.msg_id], col[r.qa_id]], abs_tol=1e-9)
+    for r in retrieval.top_k_matches(spark, sf001).collect():
+        s = sim[row[r.msg_id]]
+        order = np.lexsort((cid, -np.round(s, 9)))
+        assert int(cid[order[r.rank - 1]]) == r.qa_id
