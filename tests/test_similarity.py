@@ -51,3 +51,27 @@ def test_pairs_groups_and_self_retrieval(spark, odd):
         j = np.lexsort((ids, -key))[0]
         assert best[int(q)][0] == int(ids[j])
         assert math.isclose(best[int(q)][1], sim[i, j], abs_tol=1e-9)
+
+
+def test_term_reports_against_python(spark, odd):
+    from collections import Counter
+
+    from faqlens.plans import audit
+
+    corpus_words = {r.qa_id: r.words for r in retrieval.word_tokens(spark, odd).collect()}
+    corpus_terms = {t for ws in corpus_words.values() for t in ws}
+    df = Counter(t for ws in corpus_words.values() for t in set(ws))
+    report = {r.term: (r.term_doc_freq, r.bucket_doc_freq) for r in audit.idf_term_report(spark, odd).collect()}
+    assert set(report) == corpus_terms
+    assert all(report[t][0] == df[t] and report[t][1] >= df[t] for t in corpus_terms)
+
+    from faqlens.functions import text
+    from pyspark.sql import functions as F
+
+    msgs = retrieval.messages(spark, odd).filter("text is not null")
+    rules = retrieval.rules_of(spark, odd)
+    toks = msgs.select("msg_id", text.word_tokens(text.normalise(F.lower("text"), rules)).alias("w")).collect()
+    counts = Counter(t for r in toks for t in set(r.w) if t != "" and t not in corpus_terms)
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:100]
+    got = [(r.term, r.n_messages) for r in audit.uncovered_terms(spark, odd).orderBy("rank").collect()]
+    assert got == ranked
