@@ -7,14 +7,18 @@ reliable ``checkpoint()``, which survives the loss of the executors that compute
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session's settings."""
+    """The cluster's shared checkpoint folder, from the session's settings.
+
+    A session within one process shares every local folder, so it gets a temporary one if none
+    is set. A cluster without the setting is an error.
+    """
     sc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if sc_dir.isDefined():
         return sc_dir.get()
@@ -22,6 +26,10 @@ def shared_dir(spark: SparkSession) -> str:
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return spark.sparkContext._jsc.sc().getCheckpointDir().get()
+    master = spark.sparkContext.master
+    if master == "local" or master.startswith("local["):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="faqlens-"))
+        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at shared storage before running jobs"
     )
@@ -33,15 +41,13 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
-
-    Without a configured checkpoint folder it falls back to a disk-backed persist, which
-    Spark can still recompute from lineage after an executor loss.
-    """
-    try:
-        shared_dir(df.sparkSession)
-    except RuntimeError:
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out.count()
-        return out
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_table(df: DataFrame, job: str) -> DataFrame:
+    """Compute ``df`` once into a compressed table below the shared folder, and read it back."""
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
