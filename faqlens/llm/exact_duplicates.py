@@ -1,10 +1,11 @@
 """Find documents with identical text, however many copies there are.
 
 Copies meet in three steps, each of which compares the whole text beside its SHA-256 digest:
-within every input partition, then within salted groups of partitions, then the salted
-groups' winners among each other. The first step keeps most copies from being shuffled, and
-the salt keeps a text that fills a third of the table from meeting in one task. The row ids
-of a group never meet; only its winners do.
+within every input partition, then within groups of one digest, then, for a digest so common
+that its group is salted, the salted groups' winners among each other. The first step keeps
+most copies from being shuffled, the salt keeps a text that fills a third of the table from
+meeting in one task, and every text is shuffled once at most. The row ids of a common text
+never meet; only its winners do.
 
 A null text counts as empty. Of equal texts the row with the largest ``doc_id`` stays; a null
 id stays only if all its copies' ids are null. Repeated rows with one id are copies that all
@@ -17,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Digests on more than this share of all rows are salted, so there are at most so many.
+MOST_COMMON = 20_000
+LEAST_COMMON_COPIES = 1_000
 #: A salted group lists the ids of its copies, about this many at most.
 IDS_PER_GROUP = 500_000
 LEAST_SALTS = 32
@@ -24,25 +28,30 @@ LEAST_SALTS = 32
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every row of ``docs``."""
-    salts = max(LEAST_SALTS, docs.count() // IDS_PER_GROUP)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    salted = (
-        texts.select("doc_id", "text", F.sha2("text", 256).alias("digest"), F.pmod(F.spark_partition_id(), F.lit(salts)).alias("salt"))
-        .groupBy("digest", "text", "salt")
-        .agg(F.collect_list(F.struct("doc_id")).alias("ids"))
-    )
-    groups = (
-        salted.select("digest", "text", "salt", F.array_max("ids").alias("winner"), F.size("ids").cast("long").alias("copies"))
+    rows = docs.count()
+    salts = max(LEAST_SALTS, rows // IDS_PER_GROUP)
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select("doc_id", text.alias("text"), F.sha2(text, 256).alias("digest"))
+    common = texts.groupBy("digest").count().filter(F.col("count") > max(LEAST_COMMON_COPIES, rows // MOST_COMMON))
+    # At most MOST_COMMON digests can pass that filter.
+    marked = texts.join(F.broadcast(common.select("digest", F.lit(True).alias("common"))), "digest", "left")
+    salt = F.when(F.col("common"), F.pmod(F.spark_partition_id(), F.lit(salts)) + 1).otherwise(0)
+    grouped = marked.select("doc_id", "text", "digest", salt.alias("salt")).groupBy("digest", "text", "salt").agg(F.collect_list(F.struct("doc_id")).alias("ids"))
+    groups = grouped.select("digest", "text", "salt", F.array_max("ids").alias("winner"), "ids")
+
+    met = (
+        groups.filter("salt > 0")
         .groupBy("digest", "text")
-        .agg(F.max("winner").alias("keep"), F.sum("copies").alias("group_size"), F.collect_list(F.struct("salt", "winner")).alias("members"))
-        .select(F.col("digest").alias("of"), "keep", "group_size", F.inline("members"))
+        .agg(F.max("winner").alias("keep"), F.sum(F.size("ids")).alias("copies"), F.collect_list(F.struct("salt", "winner")).alias("members"))
+        .select(F.col("digest").alias("of"), "keep", "copies", F.inline("members"))
     )
-    same = (F.col("digest") == F.col("of")) & (F.col("s.salt") == F.col("g.salt")) & (F.array_max("ids").eqNullSafe(F.col("winner")))
-    rows = salted.select("digest", "salt", "ids").alias("s").join(groups.alias("g"), same)
-    return rows.select("digest", "keep", "group_size", F.inline("ids")).select(
+    same = (F.col("digest") == F.col("of")) & (F.col("g.salt") == F.col("m.salt")) & F.col("g.winner").eqNullSafe(F.col("m.winner"))
+    salted = groups.filter("salt > 0").drop("text").alias("g").join(met.alias("m"), same).select("digest", "keep", "copies", "ids")
+    alone = groups.filter("salt = 0").select("digest", F.col("winner").alias("keep"), F.size("ids").cast("long").alias("copies"), "ids")
+    return alone.unionByName(salted).select("digest", "keep", "copies", F.inline("ids")).select(
         "doc_id",
         F.col("keep.doc_id").alias("keep_id"),
-        "group_size",
+        F.col("copies").alias("group_size"),
         F.col("doc_id").eqNullSafe(F.col("keep.doc_id")).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )

@@ -16,7 +16,7 @@ def expected(rows):
 
 
 def test_copies_nulls_ties_and_long_texts(spark):
-    rows = [(i, "same text") for i in range(500)] + [(600, None), (601, ""), (602, " "), (None, "x"), (None, None), (None, "y"), (5, "y"), (7, "z"), (7, "z"), (8, "é" * 200_000), (9, "é" * 200_000)]
+    rows = [(i, "same text") for i in range(3000)] + [(6000, None), (6001, ""), (6002, " "), (None, "x"), (None, None), (None, "y"), (5, "y"), (7, "z"), (7, "z"), (8, "é" * 200_000), (9, "é" * 200_000)]
     docs = spark.createDataFrame([(*r, 1, "d") for r in rows], "doc_id long, text string, salt int, digest string").repartition(9)
     assert sorted(map(tuple, exact_duplicates(docs).collect()), key=str) == expected(rows)
     assert exact_duplicates(docs.limit(0)).count() == 0
