@@ -17,10 +17,11 @@ SLICE_BYTES = 4 << 20
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
+#: White space and every ASCII character that is neither a letter nor a digit.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 _SEEDED = np.random.default_rng(20_240_229)
 _BYTE_VALUES = _SEEDED.integers(1, 2**63, 256, dtype=np.uint64)
-_BYTE_VALUES[SPACES] = 0
 _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15
@@ -60,13 +61,14 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def word_hashes(texts: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, fold_case: bool = True, breaks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and the index of each text's first word.
 
-    ``fold_case`` lower-cases A to Z. Null and blank texts have no words.
+    ``fold_case`` lower-cases A to Z; ``breaks`` marks the bytes that end a word. Null and
+    blank texts have no words.
     """
     data, at = utf8_bytes(texts)
-    inside = ~SPACES[data]
+    inside = ~breaks[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     first = at[:-1][at[:-1] < len(data)]
@@ -74,12 +76,20 @@ def word_hashes(texts: pa.Array, fold_case: bool = True) -> tuple[np.ndarray, np
     starts = np.flatnonzero(opens)
     if not len(starts):
         return np.empty(0, np.uint64), np.zeros(len(at), np.int64)
+    values = np.where(breaks, np.uint64(0), _FOLDED_VALUES if fold_case else _BYTE_VALUES)
+    return segment_hashes(data, starts, values), np.searchsorted(starts, at)
+
+
+def segment_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+    """64-bit hashes of the byte runs between ``starts``, the last up to the end of ``data``.
+
+    ``values`` gives each byte its part in the hash; bytes with the value 0 don't count.
+    """
     data = data[starts[0] :]
     sizes = np.diff(starts, append=len(data) + starts[0])
     place = np.arange(len(data)) - np.repeat(starts - starts[0], sizes)
-    values = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data]
-    values *= _powers(int(sizes.max()))[place]
-    return mix(np.add.reduceat(values, starts - starts[0])), np.searchsorted(starts, at)
+    parts = values[data] * _powers(int(sizes.max()))[place]
+    return mix(np.add.reduceat(parts, starts - starts[0]))
 
 
 def gram_hashes(words: np.ndarray, gaps: tuple[int, ...]) -> np.ndarray:
