@@ -8,11 +8,10 @@ seen, the smallest exit position, and the messages still waiting for an earlier
 position. Messages at or after the exit are dropped the moment the exit is known, even
 when they arrived first.
 
-State of a session is removed after ``idle_timeout`` without new rows -- measured in
-processing time by default, which keeps the cut exact whatever the arrival order, or
-in event time (receive time minus an allowed arrival disorder) when a watermark is
-given. Any waiting messages before a known exit are then released, on the view that a
-missing earlier position will not come.
+Positions missing in between hold later messages back however long they take, so no message
+that follows an exit is ever let through. State never expires: a copy or a late message may
+come at any time. Once an exit is known and all positions before it were seen, only the exit
+and the ids before it remain, which is all that a later row can be checked against.
 """
 
 from __future__ import annotations
@@ -28,75 +27,42 @@ STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType())])
 def _load(state) -> dict:
     if state.exists:
         return json.loads(state.get[0])
-    return {"ids": [], "seqs": [], "exit": None, "waiting": [], "last": 0}
+    return {"ids": [], "front": 0, "ahead": [], "exit": None, "waiting": []}
 
 
-def _frontier(seqs: set[int]) -> int:
-    f = 0
-    while f + 1 in seqs:
-        f += 1
-    return f
-
-
-def make_exit_cut(columns: list[str], exit_word: str, timeout_ms: int, event_time: bool = False):
+def make_exit_cut(columns: list[str], exit_word: str):
     """Build the ``applyInPandasWithState`` function for the exit cut.
 
     ``columns`` are the message columns passed through; they must include ``msg_id``,
-    ``seq`` and ``text``. Timestamps travel as epoch microseconds inside the state.
+    ``seq`` and ``text``. Timestamps travel as epoch microseconds inside the state, which
+    holds the last position up to which all were seen (``front``) and those seen beyond it.
     """
 
-    def release(rows: list[dict]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=columns)
-
     def cut(key, batches, state):
-        if state.hasTimedOut:
-            st = _load(state)
-            e = st["exit"]
-            out = [r for r in st["waiting"] if e is None or r["seq"] < e]
-            state.remove()
-            if out:
-                yield _restore(release(out))
-            return
         st = _load(state)
-        ids = set(st["ids"])
-        seqs = set(st["seqs"])
-        exit_seq = st["exit"]
+        ids, ahead, exit_seq = set(st["ids"]), set(st["ahead"]), st["exit"]
         waiting = st["waiting"]
-        last = st.get("last", 0)
         for pdf in batches:
-            if len(pdf) and event_time:
-                last = max(last, int(pdf["event_ms"].max()))
             for r in pdf.to_dict("records"):
-                mid = int(r["msg_id"])
-                if mid in ids:
+                mid, s = int(r["msg_id"]), int(r["seq"])
+                if mid in ids or (exit_seq is not None and s >= exit_seq):
                     continue
                 ids.add(mid)
-                s = int(r["seq"])
-                seqs.add(s)
+                ahead.add(s)
                 text = r["text"]
                 if isinstance(text, str) and text.lower() == exit_word:
-                    exit_seq = s if exit_seq is None else min(exit_seq, s)
-                r.pop("event_time", None)
+                    exit_seq = s
                 waiting.append(_portable(r))
-        f = _frontier(seqs)
-        out, keep = [], []
-        for r in waiting:
-            s = r["seq"]
-            if exit_seq is not None and s >= exit_seq:
-                continue  # at or after the exit: never answered
-            if s <= f + 1:
-                out.append(r)
-            else:
-                keep.append(r)
-        state.update(
-            (json.dumps({"ids": sorted(ids), "seqs": sorted(seqs), "exit": exit_seq, "waiting": keep, "last": last}),)
-        )
-        if event_time:
-            state.setTimeoutTimestamp(max(last + timeout_ms, state.getCurrentWatermarkMs() + 1))
-        else:
-            state.setTimeoutDuration(timeout_ms)
+        front = st["front"]
+        while front + 1 in ahead:
+            front += 1
+        before_exit = [r for r in waiting if exit_seq is None or r["seq"] < exit_seq]
+        out = [r for r in before_exit if r["seq"] <= front + 1]
+        keep = [r for r in before_exit if r["seq"] > front + 1]
+        ahead = sorted(s for s in ahead if s > front and (exit_seq is None or s < exit_seq))
+        state.update((json.dumps({"ids": sorted(ids), "front": front, "ahead": ahead, "exit": exit_seq, "waiting": keep}),))
         if out:
-            yield _restore(release(out))
+            yield _restore(pd.DataFrame(out, columns=columns))
 
     return cut
 
