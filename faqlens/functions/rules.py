@@ -20,22 +20,6 @@ STAGES = (PARTICLE, ENDING)
 # The rule table is configuration; refuse anything that is clearly data.
 MAX_RULES = 10_000
 
-# Default rule set for Korean health questions, used when no rule table is given.
-# Particles in their listed order, each removed from the end of a word:
-DEFAULT_PARTICLES = (
-    "은 는 이 가 을 를 에 에서 도 만 으로 로 와 과 하고 의 에게 께서 뿐"
-).split()
-# Verb endings and the base form each is rewritten to:
-DEFAULT_ENDINGS = {
-    "다": "습니다 니다 어요 네요 예요 죠 요 네".split(),
-    "오다": ["와요"],
-    "우다": ["워요"],
-    "하다": (
-        "해요 해 하자 하세 하오 하니 하랴 하거라 하였다 하였어 하였지 하였으 하였음 "
-        "하였습 하였소 하였네 하였노 하였다오 하였다시 하였다시오"
-    ).split(),
-}
-
 
 @dataclass(frozen=True)
 class SuffixRule:
@@ -122,23 +106,3 @@ def load_rules(rules_df: DataFrame, order: str = "priority") -> RuleSet:
         tuple(sorted((r for r in rules if r.stage == ENDING), key=key)),
         order,
     )
-
-
-def default_rules() -> RuleSet:
-    """The built-in Korean rules: longest suffix first within a stage, ties in listed order."""
-    particles = [
-        SuffixRule(i + 1, PARTICLE, s, "", 0) for i, s in enumerate(DEFAULT_PARTICLES)
-    ]
-    endings = []
-    for repl, suffixes in DEFAULT_ENDINGS.items():
-        for s in suffixes:
-            endings.append(SuffixRule(len(particles) + len(endings) + 1, ENDING, s, repl, 0))
-
-    def longest_first(rules):
-        ranked = sorted(rules, key=lambda r: (-len(r.suffix), r.rule_id))
-        return tuple(
-            SuffixRule(r.rule_id, r.stage, r.suffix, r.replacement, i)
-            for i, r in enumerate(ranked)
-        )
-
-    return RuleSet(longest_first(particles), longest_first(endings))

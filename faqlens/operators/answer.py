@@ -47,12 +47,14 @@ def cpu_partitions(df: DataFrame) -> int:
     return max(2 * spark.sparkContext.defaultParallelism, shuffle)
 
 
-def message_matches(index: FaqIndex, messages: DataFrame, spec: ScoreSpec = ScoreSpec(), *, id_col: str = "msg_id", text_col: str = "text", corpus_rows=None) -> DataFrame:
-    """``id, query_norm, <corpus id>, similarity, rank`` for every selected pair of each message."""
+def message_matches(index: FaqIndex, messages: DataFrame, spec: ScoreSpec = ScoreSpec(), *, id_col: str = "msg_id", text_col: str = "text", carry: tuple[str, ...] = (), corpus_rows=None, how: str = "inner") -> DataFrame:
+    """``id, *carry, query_norm, <corpus id>, similarity, rank`` for every selected pair of each message.
+
+    A left join (``how``) keeps messages without any."""
     matches = match_texts(index, messages, spec, text_col=text_col, corpus_rows=corpus_rows)
     return (
-        messages.select(id_col, F.col(text_col).alias("text"))
-        .join(matches, "text")
+        messages.select(id_col, *carry, F.col(text_col).alias("text"))
+        .join(matches, "text", how)
         .drop("text")
     )
 

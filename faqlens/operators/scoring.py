@@ -413,7 +413,9 @@ def _corpus_broadcast(index: FaqIndex, corpus: DataFrame, cacheable: bool):
 def _score_blocked(queries, corpus, key_cols, spec, id_col, idf_w, idf_c, n_rows, nnz, corpus_block_rows, query_block_rows, schema):
     n_cb = max(1, math.ceil(n_rows / corpus_block_rows), math.ceil(nnz / BLOCK_POSTINGS))
     n_q = queries.count()
-    n_qb = max(1, math.ceil(n_q / query_block_rows))
+    # at least two groups per core, as far as there are queries
+    spread = math.ceil(2 * queries.sparkSession.sparkContext.defaultParallelism / n_cb)
+    n_qb = max(1, math.ceil(n_q / query_block_rows), min(spread, n_q))
     key_hash = F.xxhash64(*[F.col(c) for c in key_cols])
     # block keys must have one type on both sides, or the two sides hash differently
     q = queries.withColumn("qb", F.pmod(key_hash, F.lit(n_qb)).cast("int")).withColumn(
@@ -428,9 +430,9 @@ def _score_blocked(queries, corpus, key_cols, spec, id_col, idf_w, idf_c, n_rows
         if left.num_rows == 0 or right.num_rows == 0:
             return schema_empty()
         block = corpus_block(right.column(id_col).to_numpy(), right.column("wc"), right.column("cc"), idf_w, idf_c)
-        batch = left.combine_chunks().to_batches()[0] if left.num_rows else None
-        out = score_table(block, batch, keys, idf_w, idf_c, spec)
-        return pa.Table.from_batches([out]).rename_columns([*keys, id_col, "similarity", "rank"])
+        # a group beyond what one Arrow string column holds comes in several batches
+        out = [score_table(block, batch, keys, idf_w, idf_c, spec) for batch in left.to_batches() if batch.num_rows]
+        return pa.Table.from_batches(out).rename_columns([*keys, id_col, "similarity", "rank"])
 
     arrow_schema = pa.schema(
         [pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields]

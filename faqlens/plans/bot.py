@@ -121,9 +121,10 @@ def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _answers_with(spark, data_dir, cols) -> DataFrame:
-    answers = bot_answers(spark, data_dir).select("msg_id", "qa_id", "similarity")
-    msgs = _msgs(spark, data_dir, ["msg_id", *cols])
-    return answers.join(msgs, "msg_id")
+    """Messages that the bot answers, with ``qa_id``, ``similarity`` and the given columns."""
+    needed = dict.fromkeys(["msg_id", "session_id", "seq", "text", *cols])
+    kept = sessions.until_exit(_msgs(spark, data_dir, list(needed)))
+    return ans.message_matches(corpus_index(spark, data_dir), kept, carry=tuple(cols)).select("msg_id", *cols, "qa_id", "similarity")
 
 
 def popular_matches(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
@@ -178,9 +179,13 @@ def matches_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _message_answers(spark, data_dir, cols) -> DataFrame:
-    msgs = _msgs(spark, data_dir, ["msg_id", *cols])
-    answers = bot_answers(spark, data_dir).select("msg_id", "qa_id", "similarity")
-    return msgs.join(answers, "msg_id", "left")
+    """All messages with the given columns and ``is_exit``; answer fields are null where the
+    bot gives no answer, that is from a session's exit on."""
+    needed = dict.fromkeys(["msg_id", "session_id", "seq", "text", *cols])
+    marked = sessions.with_exit_seq(_msgs(spark, data_dir, list(needed)))
+    asked = F.when(F.col("exit_seq").isNull() | (F.col("seq") < F.col("exit_seq")), F.col("text"))
+    msgs = marked.select("msg_id", *cols, sessions.exit_flag(F.col("text"), sessions.EXIT_WORD).alias("is_exit"), asked.alias("asked"))
+    return ans.message_matches(corpus_index(spark, data_dir), msgs, text_col="asked", carry=(*cols, "is_exit"), how="left")
 
 
 def answers_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,13 +201,12 @@ def answers_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _message_answers(spark, data_dir, ["session_id", "seq", "sent_at", "text"])
-    is_exit = sessions.exit_flag(F.col("text"), sessions.EXIT_WORD)
+    rows = _message_answers(spark, data_dir, ["session_id", "seq", "sent_at"])
     return rows.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.min("sent_at").alias("first_sent_at"),
         F.max("sent_at").alias("last_sent_at"),
-        F.min(F.when(is_exit, F.col("seq"))).alias("exit_seq"),
+        F.min(F.when(F.col("is_exit"), F.col("seq"))).alias("exit_seq"),
         F.count("qa_id").alias("n_answered"),
         F.avg(F.when(F.col("qa_id").isNotNull(), F.col("similarity"))).alias("avg_similarity"),
     )

@@ -22,8 +22,9 @@ NEAR_DUPLICATE = 0.9
 
 
 def _self_queries(index: FaqIndex, rows: DataFrame | None = None) -> DataFrame:
+    """Corpus rows as queries, spread over all cores: each is scored against the whole corpus."""
     rows = rows if rows is not None else index.rows
-    return rows.select(F.col(index.id_col).alias("src_id"), F.col(index.id_col).alias("self_id"), "wc", "cc")
+    return rows.repartition(ans.cpu_partitions(rows)).select(F.col(index.id_col).alias("src_id"), F.col(index.id_col).alias("self_id"), "wc", "cc")
 
 
 def near_duplicate_pairs_of(index: FaqIndex, threshold: float = NEAR_DUPLICATE) -> DataFrame:

@@ -1,25 +1,27 @@
 """Saving and loading a built index, so other jobs answer without the corpus.
 
-An index folder holds one version folder per save and a ``settings`` table naming the
-current version with everything needed to featurise queries: N, the bucket count,
-case folding, the id column and the ordered rules. Each save writes a complete new
-version first and replaces ``settings`` last, so readers see either the old index or
-the new one as a whole, never a mix.
+An index folder holds one version folder per save and a ``settings`` table with a row per
+save: the version with everything needed to featurise queries, that is N, the bucket count,
+case folding, the id column and the ordered rules. Each save writes a complete new version
+first and adds its settings last; the latest row counts. So readers see either the old index
+or the new one as a whole, at any moment, and a job that reads an older version can finish.
+Older versions stay until whoever owns the folder removes them.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from faqlens.functions.rules import RuleSet
 from faqlens.operators import features
 from faqlens.operators.index import FaqIndex, idf_array
 
+SETTINGS = "saved_at LONG, settings STRING"
 PARTS = ("rows", "word_idf", "char_idf", "postings", "norms")
 
 
@@ -46,22 +48,26 @@ def save_index(index: FaqIndex, path: str) -> str:
         "rule_order": index.rules.order,
         "rules": index.rules.to_rows(),
     }
-    schema = T.StructType([T.StructField("settings", T.StringType())])
-    spark.createDataFrame([(json.dumps(settings, ensure_ascii=False),)], schema).coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{path.rstrip('/')}/settings")
+    row = (time.time_ns(), json.dumps(settings, ensure_ascii=False))
+    spark.createDataFrame([row], SETTINGS).coalesce(1).write.mode("append").json(f"{path.rstrip('/')}/settings")
     return base
 
 
+def _current_settings(spark: SparkSession, path: str) -> str | None:
+    """The latest save's settings."""
+    row = spark.read.schema(SETTINGS).json(f"{path.rstrip('/')}/settings").orderBy(F.desc("saved_at"), "settings").first()
+    return row and row["settings"]
+
+
 def load_index(spark: SparkSession, path: str) -> FaqIndex:
     """Load a saved index; refuses a folder without complete settings."""
     try:
-        row = spark.read.schema("settings STRING").json(f"{path.rstrip('/')}/settings").first()
+        found = _current_settings(spark, path)
     except Exception as err:  # a missing folder surfaces as an analysis error
         raise ValueError(f"no saved index settings under {path}") from err
-    if row is None or row["settings"] is None:
+    if found is None:
         raise ValueError(f"no saved index settings under {path}")
-    settings = json.loads(row["settings"])
+    settings = json.loads(found)
     required = {"version", "n_docs", "n_buckets", "fold_corpus_case", "id_col", "rules", "total_nnz"}
     missing = required - settings.keys()
     if missing:
@@ -89,6 +95,5 @@ def load_index(spark: SparkSession, path: str) -> FaqIndex:
 
 def saved_postings(spark: SparkSession, path: str):
     """The postings table of the current saved version."""
-    row = spark.read.schema("settings STRING").json(f"{path.rstrip('/')}/settings").first()
-    version = json.loads(row["settings"])["version"]
+    version = json.loads(_current_settings(spark, path))["version"]
     return spark.read.parquet(f"{path.rstrip('/')}/v={version}/postings")

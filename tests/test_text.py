@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from faqlens.functions import text
-from faqlens.functions.rules import ENDING, PARTICLE, RuleSet, SuffixRule, default_rules, load_rules
+from faqlens.functions.rules import ENDING, PARTICLE, RuleSet, SuffixRule, load_rules
 from faqlens.operators import features
 
 F2 = [
@@ -22,8 +22,15 @@ F2 = [
 ]
 
 
-def test_default_rules_fold(spark):
-    rules = default_rules()
+def few_rules():
+    """A few suffixes, enough for the sentences above, each stage in the order it runs."""
+    particles = [SuffixRule(i, PARTICLE, s, "", i) for i, s in enumerate("에서 으로 는 이 가 을 에 과".split())]
+    endings = [("습니다", "다"), ("하였다", "하다"), ("워요", "우다"), ("와요", "오다"), ("해요", "하다"), ("어요", "다")]
+    return RuleSet(tuple(particles), tuple(SuffixRule(100 + i, ENDING, s, r, i) for i, (s, r) in enumerate(endings)))
+
+
+def test_rules_fold_in_order(spark):
+    rules = few_rules()
     df = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(F2)], "id long, t string")
     got = df.select(
         "id", text.strip_particles(F.col("t"), rules).alias("p"), text.normalise(F.col("t"), rules).alias("n")
