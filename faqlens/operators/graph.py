@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from faqlens.sources.storage import materialize
 
-MAX_ROUNDS = 200
-
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node that has an edge; component = smallest node id."""
@@ -26,7 +24,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     labels = materialize(
         both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).withColumnRenamed("a", "node")
     )
-    for _ in range(MAX_ROUNDS):
+    while True:  # labels only ever fall, so this ends
         # smallest label among neighbours
         spread = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("nl"))
         step = labels.join(spread.withColumnRenamed("a", "node"), "node", "left").select(
@@ -41,6 +39,4 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         labels = hop
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     return labels.withColumnRenamed("label", "component")

@@ -58,6 +58,30 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("text", T.StringType()),
         ]
     ),
+    "qa_edits": T.StructType(
+        [
+            T.StructField("edit_id", T.LongType()),
+            T.StructField("qa_id", T.LongType()),
+            T.StructField("edited_at", T.TimestampNTZType()),
+            T.StructField("deleted", T.BooleanType()),
+            T.StructField("question", T.StringType()),
+            T.StructField("response", T.StringType()),
+            T.StructField("category", T.StringType()),
+        ]
+    ),
+    "answer_writes": T.StructType(
+        [
+            T.StructField("msg_id", T.LongType()),
+            T.StructField("written_at", T.TimestampNTZType()),
+        ]
+    ),
+    "guest_messages": T.StructType(
+        [
+            T.StructField("guest_msg_id", T.LongType()),
+            T.StructField("sent_at", T.TimestampNTZType()),
+            T.StructField("text", T.StringType()),
+        ]
+    ),
     "conversations": T.StructType(
         [
             T.StructField("conv_id", T.LongType()),
