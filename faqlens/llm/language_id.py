@@ -133,18 +133,19 @@ def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     rows = np.frombuffer(b"".join(sample["window"]), np.uint8).reshape(-1, WINDOW)
     network = train(rows, np.searchsorted(names, sample["lang"].to_numpy(str)), len(names))
 
-    @F.pandas_udf("lang string, score double")
-    def predicted(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def predicted(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in parts:
             sums = []
-            for part in text_slices(pa.record_batch({"text": pa.array(texts, pa.string())})):
+            for part in text_slices(pa.record_batch({"text": texts})):
                 cut, text = windows(part["text"])
                 total = np.zeros((len(part), len(names)))
                 for i in range(0, len(cut), ROWS):
                     np.add.at(total, text[i : i + ROWS], network.log_probabilities(network.pooled(cut[i : i + ROWS])[0]))
                 sums.append(total / np.maximum(np.bincount(text, minlength=len(part)), 1)[:, None])
             mean = np.exp(np.concatenate(sums)) if sums else np.empty((0, len(names)))
-            yield pd.DataFrame({"lang": np.array(names, object)[mean.argmax(1)], "score": mean.max(1) / mean.sum(1)})
+            best = pa.array(names).take(pa.array(mean.argmax(1)))
+            yield pa.StructArray.from_arrays([best, pa.array(mean.max(1) / mean.sum(1))], ["lang", "score"])
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return (

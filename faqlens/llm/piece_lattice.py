@@ -37,6 +37,8 @@ BEST = 4
 #: Longer chunks, such as unspaced scripts, are searched one by one.
 BATCH_CHARACTERS = 32
 SLOT_BITS = 18
+#: Larger slices share more chunks and take more memory.
+SLICE_BYTES = 2 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -294,7 +296,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, best: int = BEST) -> DataFrame
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(pieces, best)
-        for batch in (part for whole in batches for part in text_slices(whole)):
+        for batch in (part for whole in batches for part in text_slices(whole, SLICE_BYTES)):
             found = encoder.encode(pc.fill_null(batch["text"], ""))
             yield pa.record_batch([batch["doc_id"], *found.columns], names=["doc_id", *found.schema.names])
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,9 +69,10 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         labels: list[int] = []
         for batch in (part for whole in batches for part in text_slices(whole)):
             words, at = word_hashes(batch["text"], breaks=NOT_ALPHANUMERIC)
-            for start, stop in zip(at[:-1], at[1:]):
-                found = np.concatenate([_features(words[start:stop], gap) for gap in GAPS])
-                texts.append(np.append(np.unique(found), 2**TABLE_BITS).astype(np.int32))
+            found = [np.concatenate([_features(words[start:stop], gap) for gap in GAPS]) for start, stop in zip(at[:-1], at[1:])]
+            found = [np.append(np.unique(one), 2**TABLE_BITS).astype(np.int32) for one in found]
+            # Views of one large array per slice, which goes back to the system when done.
+            texts += np.split(np.concatenate(found), np.cumsum([len(one) for one in found])[:-1])
             labels += batch["toxic"].to_pylist()
         model = FtrlProximal(L1 * max(1, sum(labels)) ** 0.5)
         for turn in range(PASSES):
@@ -99,13 +99,13 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> Column:
     """A column of scores from 0 to 1 for the column ``text``."""
     at, values = model
 
-    @F.pandas_udf("double")
-    def scored(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def scored(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = np.zeros(1 + 2**TABLE_BITS)
         table[at] = values
         for texts in parts:
-            whole = pa.record_batch({"text": pa.array(texts, pa.string())})
-            yield pd.Series(np.concatenate([_score(part["text"], table) for part in text_slices(whole)] or [np.empty(0)]))
+            scores = [_score(part["text"], table) for part in text_slices(pa.record_batch({"text": texts}))]
+            yield pa.array(np.concatenate(scores or [np.empty(0)]))
 
     return scored(docs["text"])
 
