@@ -421,7 +421,9 @@ def _score_blocked(queries, corpus, key_cols, spec, id_col, idf_w, idf_c, n_rows
     q = queries.withColumn("qb", F.pmod(key_hash, F.lit(n_qb)).cast("int")).withColumn(
         "cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)))
     )
-    c = corpus.withColumn("cb", F.pmod(F.xxhash64(id_col), F.lit(n_cb)).cast("int")).withColumn(
+    # own column names: queries may be rows of the same corpus
+    named = corpus.select(F.col(id_col).alias("corpus_id"), F.col("wc").alias("corpus_wc"), F.col("cc").alias("corpus_cc"))
+    c = named.withColumn("cb", F.pmod(F.xxhash64("corpus_id"), F.lit(n_cb)).cast("int")).withColumn(
         "qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))
     )
     keys = list(key_cols)
@@ -429,7 +431,7 @@ def _score_blocked(queries, corpus, key_cols, spec, id_col, idf_w, idf_c, n_rows
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         if left.num_rows == 0 or right.num_rows == 0:
             return schema_empty()
-        block = corpus_block(right.column(id_col).to_numpy(), right.column("wc"), right.column("cc"), idf_w, idf_c)
+        block = corpus_block(right.column("corpus_id").to_numpy(), right.column("corpus_wc"), right.column("corpus_cc"), idf_w, idf_c)
         # a group beyond what one Arrow string column holds comes in several batches
         out = [score_table(block, batch, keys, idf_w, idf_c, spec) for batch in left.to_batches() if batch.num_rows]
         return pa.Table.from_batches(out).rename_columns([*keys, id_col, "similarity", "rank"])

@@ -149,20 +149,36 @@ def test_answers_match_mllib(spark, request, which):
         assert math.isclose(r.similarity, sim, abs_tol=1e-9)
 
 
-def test_block_plan_equals_broadcast_plan(spark, sf001):
+@pytest.mark.parametrize(
+    "spec",
+    [
+        ScoreSpec(k=3),
+        ScoreSpec(mode="positive"),
+        ScoreSpec(mode="threshold", threshold=0.4),
+        ScoreSpec(exclude_self=True),
+        ScoreSpec(mode="threshold", threshold=0.4, only_greater=True),
+        ScoreSpec(word_candidates=True),
+    ],
+    ids=str,
+)
+def test_block_plan_equals_broadcast_plan(spark, sf001, spec):
     index = retrieval.corpus_index(spark, sf001)
-    msgs = retrieval.messages(spark, sf001)
-    counted = ans.match_texts(index, msgs, ScoreSpec(k=3))
-    texts = msgs.select("text").filter("text is not null").distinct()
-    from faqlens.operators.index import prepare_queries, query_features
+    queries = index.rows.select(F.col("qa_id").alias("src"), F.col("qa_id").alias("self_id"), "wc", "cc")
+    plans = [{}, {"max_broadcast_postings": 0, "corpus_block_rows": 7, "query_block_rows": 50}, {"max_broadcast_postings": 0}]
+    one, few, whole = ({tuple(r[:2]): (round(r.similarity, 12), r.rank) for r in scoring.score(index, queries, ["src"], spec, **p).collect()} for p in plans)
+    assert one and one == few == whole
 
-    q = query_features(index, prepare_queries(texts, "text", index.rules))
-    blocked = scoring.score(
-        index, q, ["text"], ScoreSpec(k=3), max_broadcast_postings=0, corpus_block_rows=7, query_block_rows=50
-    )
-    a = {(r.text, r.rank): (r.qa_id, round(r.similarity, 12)) for r in counted.collect()}
-    b = {(r.text, r.rank): (r.qa_id, round(r.similarity, 12)) for r in blocked.collect()}
-    assert a == b
+
+def test_block_groups_of_several_batches_are_scored_whole(spark, sf001):
+    """Groups beyond what one Arrow string column holds arrive in several batches."""
+    index = retrieval.corpus_index(spark, sf001)
+    queries = index.rows.select(F.col("question_norm").alias("src"), "wc", "cc").distinct()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        found = scoring.score(index, queries, ["src"], max_broadcast_postings=0, query_block_rows=10**6)
+        assert found.select("src").distinct().count() == queries.count()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_dense_and_sparse_products_agree(spark, sf001):
@@ -213,8 +229,8 @@ def test_lsh_answers_are_bounded_by_exact(spark, sf001):
         qa, sim = exact[r.msg_id]
         assert r.similarity <= sim + 1e-9  # a candidate can never beat the exhaustive best
         agree += r.qa_id == qa or math.isclose(r.similarity, sim, abs_tol=1e-9)
-    assert found > 0.5 * len(approx)
-    assert agree > 0.5 * found
+    assert found > 0.9 * len(approx)
+    assert agree > 0.8 * found
 
 
 def test_all_scores_and_top_three_match_mllib(spark, sf001):
