@@ -82,3 +82,25 @@ def test_fold_flag_travels_with_index(spark, scratch):
     assert loaded.fold_corpus_case and loaded.n_buckets == 64
     msgs = spark.createDataFrame([(0, "ab")], "msg_id long, text string")
     assert ans.answer_messages(loaded, msgs).select(F.round("similarity", 9)).first()[0] == 1.0
+
+
+def test_large_export_is_read_in_splits(spark, scratch):
+    lines = ["Question,Response", *(f"q{i},r{i}" if i % 7 else "" for i in range(3000))]
+    write_export(scratch, "big.csv", lines)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        found = qa_csv.csv_lines(spark, scratch)
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 4
+        assert [r.line for r in found.orderBy("line_no").collect()] == lines
+        assert [r.line_no for r in found.orderBy("line_no").collect()] == list(range(1, len(lines) + 1))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_second_save_replaces_the_first_at_once(spark, scratch):
+    corpora = [[(1, "ab", "r")], [(1, "ab", "r"), (2, "cd", "s")]]
+    for n, rows in enumerate(corpora, 1):
+        index = build_index(spark.createDataFrame(rows, "qa_id long, question string, response string"), RuleSet.empty())
+        index_store.save_index(index, f"{scratch}/index")
+        old = index_store.load_index(spark, f"{scratch}/index")
+        assert old.n_docs == n == old.rows.count()
