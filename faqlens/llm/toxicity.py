@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faqlens.llm.word_hashes import NOT_ALPHANUMERIC, gram_hashes, text_slices, word_hashes
+from faqlens.llm.word_hashes import NOT_ALPHANUMERIC, gram_hashes, release_memory, text_slices, word_hashes
 
 TABLE_BITS = 20
 #: Distance to the second word of a feature; 0 stands for the word alone.
@@ -80,6 +80,8 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 model.learn(texts[i], labels[i])
         weights = model.weights(np.arange(1 + 2**TABLE_BITS))
         at = np.flatnonzero(weights)
+        del texts, model
+        release_memory()
         yield pa.record_batch({"at": pa.array(at, pa.int64()), "weight": pa.array(weights[at], pa.float64())})
 
     model = labelled.repartition(1).sortWithinPartitions("draw", "text").mapInArrow(learn, "at long, weight double").toPandas()
