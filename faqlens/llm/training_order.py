@@ -6,8 +6,9 @@ numbers: it permutes the next even power of two, and a number that lands at N or
 on until it falls below. So every sequence gets a slot of its own without any sort by random
 numbers, and the key alone decides the order.
 
-Slots are range-partitioned into shards of ``SHARD_SLOTS`` records. All records have the same
-stride, so record k of a shard starts at k times the stride, and reading resumes from any slot.
+Slots are partitioned by range into shards of ``SHARD_SLOTS`` records, and each shard is written
+as one binary file. All records have the same stride, a record and ``RECORD_END``, so record k of
+a shard starts at k times the stride, and reading resumes from any slot.
 A null or empty text has no sequence. Rows may repeat; only ``doc_id`` and ``text`` are read.
 """
 
@@ -25,12 +26,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faqlens.llm.word_hashes import mix, text_slices
-from faqlens.sources.storage import write_table
+from faqlens.sources.storage import new_work_dir, write_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEQUENCE_TOKENS = 1024
 SHARD_SLOTS = 8192
+#: Spark's text writer puts raw bytes on any storage, but ends each record with a separator; two
+#: bytes keep the ids aligned.
+RECORD_END = "\n\n"
+#: Records fetched at once when reading.
+READ_RECORDS = 256
 #: A free id of the vocabulary that fits two bytes, after the last token of a document.
 PAD_ID = 50256
 ROUNDS, KEY = 4, 20_270_109
@@ -94,15 +100,52 @@ def in_training_order(sequences: DataFrame, key: int = KEY) -> DataFrame:
     # One row of two numbers per partition.
     numbered = rows.withColumn("of", part).join(F.broadcast(starts), "of").withColumn("slot", slot(F.col("start") + place))
     shard = F.floor(F.col("slot") / SHARD_SLOTS).cast("long")
+    stride = F.octet_length("record") + len(RECORD_END)
     shards = max(1, -(-n // SHARD_SLOTS))
     return (
-        numbered.select(*sequences.columns, "slot", shard.alias("shard"), (F.pmod("slot", F.lit(SHARD_SLOTS)) * F.octet_length("record")).alias("offset"))
-        .repartitionByRange(shards, "slot")
+        numbered.select(*sequences.columns, "slot", shard.alias("shard"), (F.pmod("slot", F.lit(SHARD_SLOTS)) * stride).alias("offset"))
+        .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("slot")
     )
 
 
+def write_shards(ordered: DataFrame, path: str) -> None:
+    """Write the records of ``in_training_order`` to the new folder ``path``, a file per shard.
+
+    Partition k holds shard k. A file appears only once its task has ended well, so a task that
+    is repeated leaves no second copy.
+    """
+    ordered.select(F.col("record").cast("string")).write.text(path, compression="none", lineSep=RECORD_END)
+
+
+def read_from_slot(spark: SparkSession, path: str, slot: int, length: int = SEQUENCE_TOKENS) -> Iterator[np.ndarray]:
+    """The token ids of each sequence from ``slot`` on, read front to back."""
+    jvm, stride = spark.sparkContext._jvm, 2 * length + len(RECORD_END)
+    shard, place = divmod(slot, SHARD_SLOTS)
+    while True:
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/part-{shard:05d}-*")
+        storage = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = storage.globStatus(pattern)
+        if not files:
+            return
+        left = files[0].getLen() - place * stride
+        stream = storage.open(files[0].getPath())
+        try:
+            if left > 0:
+                stream.seek(place * stride)
+            while left > 0:
+                size = min(left, READ_RECORDS * stride)
+                data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream, size)
+                yield from np.frombuffer(data, "<u2").reshape(-1, stride // 2)[:, :length]
+                left -= size
+        finally:
+            stream.close()
+        shard, place = shard + 1, 0
+
+
 def document_training_order(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents' token sequences in training order."""
+    """All documents' token sequences in training order, also written as shards."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return in_training_order(token_sequences(docs, load_ranks()))
+    ordered = in_training_order(token_sequences(docs, load_ranks()))
+    write_shards(ordered, new_work_dir(spark, "shards"))
+    return ordered

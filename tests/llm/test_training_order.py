@@ -1,7 +1,9 @@
+import glob
+
 import numpy as np
 import tiktoken
 
-from faqlens.llm.training_order import PAD_ID, SHARD_SLOTS, SPLIT_PATTERN, document_training_order, in_training_order, load_ranks, permuted, token_sequences
+from faqlens.llm.training_order import PAD_ID, RECORD_END, SHARD_SLOTS, SPLIT_PATTERN, document_training_order, in_training_order, load_ranks, permuted, read_from_slot, token_sequences, write_shards
 
 
 def test_every_number_gets_one_slot():
@@ -13,7 +15,7 @@ def test_every_number_gets_one_slot():
     assert (slots != permuted(np.arange(10_000), 10_000, key=2)).mean() > 0.99
 
 
-def test_records_hold_every_token_and_have_one_stride(spark):
+def test_records_hold_every_token_and_have_one_stride(spark, scratch):
     ranks = load_ranks()
     encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = [None, "", "one", "a b " * 2000, "é 漢字 🙂", "one"]
@@ -21,7 +23,9 @@ def test_records_hold_every_token_and_have_one_stride(spark):
     rows = in_training_order(token_sequences(docs, ranks, 64)).collect()
     assert sorted(r.slot for r in rows) == list(range(len(rows)))
     assert {len(r.record) for r in rows} == {128}
-    assert all(r.offset == 128 * (r.slot % SHARD_SLOTS) for r in rows)
+    assert all(r.offset == (128 + len(RECORD_END)) * (r.slot % SHARD_SLOTS) for r in rows)
+    write_shards(in_training_order(token_sequences(docs, ranks, 64)), f"{scratch}/shards")
+    assert [x.tobytes() for x in read_from_slot(spark, f"{scratch}/shards", 0, 64)] == [bytes(r.record) for r in rows]
     for i, text in enumerate(texts):
         assert all((ids[r.n_tokens :] == PAD_ID).all() for r in rows if r.doc_id == i for ids in [np.frombuffer(r.record, "<u2")])
         ids = [x for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.part) for x in np.frombuffer(r.record, "<u2")[: r.n_tokens].tolist()]
@@ -29,6 +33,22 @@ def test_records_hold_every_token_and_have_one_stride(spark):
     assert in_training_order(token_sequences(docs.limit(0), ranks)).count() == 0
 
 
+def test_reading_resumes_from_any_slot(spark, scratch):
+    docs = spark.createDataFrame([(i, f"{i} a b " * 500) for i in range(12)], "doc_id long, text string")
+    ordered = in_training_order(token_sequences(docs, load_ranks(), 1))
+    write_shards(ordered, f"{scratch}/shards")
+    rows = ordered.collect()
+    ids = [int(np.frombuffer(r.record, "<u2")[0]) for r in rows]
+    assert [r.slot for r in rows] == list(range(len(rows))) and len(rows) > 2 * SHARD_SLOTS
+    for slot in (0, 5, SHARD_SLOTS - 1, SHARD_SLOTS, 2 * SHARD_SLOTS + 7, len(rows) - 1, len(rows)):
+        assert [int(x[0]) for x in read_from_slot(spark, f"{scratch}/shards", slot, 1)] == ids[slot:]
+    last = rows[SHARD_SLOTS + 3]
+    file, = glob.glob(f"{scratch}/shards/part-{last.shard:05d}-*")
+    with open(file, "rb") as shard:
+        shard.seek(last.offset)
+        assert shard.read(2) == last.record
+
+
 def test_all_documents(spark, data_root):
     rows = document_training_order(spark, f"{data_root}/odd").select("slot").collect()
     assert [r.slot for r in rows] == list(range(len(rows)))
