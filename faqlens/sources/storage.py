@@ -11,6 +11,11 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Tables of a few narrow columns and up to so many rows take under 50 MB in every task.
+BROADCAST_ROWS = 250_000
+PART_ROWS = 20_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,8 +51,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_table(df: DataFrame, job: str) -> DataFrame:
+def write_table(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Compute ``df`` once into a compressed table below the shared folder, and read it back."""
     path = new_work_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_narrow(df: DataFrame) -> DataFrame:
+    """``materialize`` for a few narrow columns, with ``PART_ROWS`` rows in each part that is read back.
+
+    A shuffle leaves as many parts as it has partitions, however few rows there are, and every
+    later step would start a task for each.
+    """
+    table = materialize(df)
+    return table.coalesce(table.count() // PART_ROWS + 1)
+
+
+def sent_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A materialised table, marked for a broadcast join if it has at most so many rows."""
+    return F.broadcast(table) if table.count() <= rows else table
