@@ -5,16 +5,15 @@ sources to their target weights and encoded into pieces. Every stage works on al
 one before it kept, which is written as Parquet in between, so a lost stage resumes from the
 last one written.
 
-Columns are those of the documents table up to the mix. Rows without a ``doc_id`` can't be
-told apart and stay unless their text is toxic or an exact copy. Repeated rows are kept or
-dropped together.
+Columns are those of the documents table up to the mix, and any others it has. Rows that repeat
+a document, its id, source and text, are kept or dropped together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faqlens.llm.exact_duplicates import exact_duplicates
@@ -22,46 +21,48 @@ from faqlens.llm.near_duplicates import near_duplicate_groups
 from faqlens.llm.piece_lattice import encode_texts, load_pieces
 from faqlens.llm.source_mix import mix_sources
 from faqlens.llm.toxicity import TOXIC_FROM, score_toxicity
-from faqlens.sources.storage import materialize, write_table
+from faqlens.sources.storage import materialize, sent_if_small, write_table
 
-#: Decisions of up to so many rows, under 100 bytes each, are sent to every task.
-BROADCAST_ROWS = 500_000
+#: An id may be missing or repeated, so decisions name a document by its id, source and text.
+KEY = "struct(doc_id, source, xxhash64(text) AS text)"
 
 
-def sized(decisions: DataFrame) -> DataFrame:
-    """Computed decisions, broadcast if they are few enough; otherwise texts are shuffled to them."""
-    decisions = materialize(decisions)
-    return F.broadcast(decisions) if decisions.count() <= BROADCAST_ROWS else decisions
+def keyed(docs: DataFrame) -> DataFrame:
+    """Whole ``row``s beside their ``key``, out of the way of any column name."""
+    return docs.selectExpr("struct(*) AS row", f"{KEY} AS key")
 
 
-def _same(docs: DataFrame, decisions: DataFrame) -> Column:
-    return docs["doc_id"].eqNullSafe(decisions["of"])
+def named_by_key(docs: DataFrame) -> DataFrame:
+    """What the operators read, with the key as ``doc_id``."""
+    return docs.selectExpr(f"{KEY} AS doc_id", "text", "source")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text scores below the toxicity threshold."""
-    scored = score_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return scored.filter(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    scored = score_toxicity(rows, spark.read.parquet(f"{folder}/labels.parquet"))
+    return scored.filter(F.col("toxicity") < TOXIC_FROM).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with identical text, the one with the largest id."""
-    gone = sized(exact_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("of"), "text_sha256").distinct())
+    gone = exact_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("of"), "text_sha256").distinct()
+    gone = sent_if_small(materialize(gone))
     same_text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == gone["text_sha256"]
-    return docs.join(gone, _same(docs, gone) & same_text, "left_anti")
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["of"]) & same_text, "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates (five-word shingles, 80 % in common), the smallest id."""
-    gone = sized(near_duplicate_groups(docs).filter("not kept and doc_id is not null").select(F.col("doc_id").alias("of")).distinct())
-    return docs.join(gone, docs["doc_id"] == gone["of"], "left_anti")
+    gone = near_duplicate_groups(named_by_key(docs)).filter("not kept").select(F.col("doc_id").alias("of")).distinct()
+    return keyed(docs).join(sent_if_small(materialize(gone)), F.col("key") == F.col("of"), "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as their source's budget takes them."""
-    taken = sized(mix_sources(docs).filter("copies > 0").groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").alias("copies")))
-    chosen = docs.join(taken, _same(docs, taken))
-    return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*(docs[c] for c in docs.columns))
+    taken = mix_sources(named_by_key(docs)).filter("copies > 0").groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").alias("copies"))
+    chosen = keyed(docs).join(sent_if_small(materialize(taken)), F.col("key") == F.col("of"))
+    return chosen.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
