@@ -37,6 +37,8 @@ BEST = 4
 #: Longer chunks, such as unspaced scripts, are searched one by one.
 BATCH_CHARACTERS = 32
 SLOT_BITS = 18
+#: Scores are multiples of one part in so many.
+SCORE_STEPS = 2**20
 #: Larger slices share more chunks and take more memory.
 SLICE_BYTES = 2 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -75,6 +77,8 @@ def load_pieces(path: str | None = None) -> Pieces:
     scores = np.array([of[i][1] for i in normal])
     if (scores == np.round(scores)).all():
         scores = -np.log(2 - scores)
+    # Sums of such multiples are exact, so equally good paths look equal and the search ends early.
+    scores = np.round(scores * SCORE_STEPS) / SCORE_STEPS
     return Pieces([of[i][0] for i in normal], normal, scores.tolist(), byte_ids, float(scores.min()) - 5.0)
 
 

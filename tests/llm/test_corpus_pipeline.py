@@ -34,6 +34,21 @@ def test_rows_of_every_kind(spark, scratch):
     assert set(found) <= {2, 20, None}
 
 
+def test_repeated_ids_and_clashing_columns(spark, scratch):
+    # Made-up documents: two different texts under one id, one of them a near copy, and two without an id.
+    base = [f"word{i}" for i in range(200)]
+    rows = [(1, " ".join(base), "a"), (2, " ".join([*base[:-1], "end"]), "a"), (2, "a text of its own", "a"), (None, "no id", "a"), (None, "none either", "b")]
+    extra = "copy string, toxicity string, row string, key string, col string, of string"
+    docs = spark.createDataFrame([(*r, *"xyzuvw") for r in rows], f"doc_id long, text string, source string, {extra}")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for name, stage in STAGES[:3]:
+        docs = stage(spark, docs, scratch)
+    assert sorted(r.text[:9] for r in docs.collect()) == ["a text of", "no id", "none eith", "word0 wor"]
+    assert {tuple(r)[3:] for r in docs.collect()} == {tuple("xyzuvw")}
+    mixed = STAGES[3][1](spark, docs, scratch)
+    assert mixed.dtypes == docs.dtypes and mixed.count() <= 3 * docs.count()
+
+
 def test_empty_tables(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")

@@ -55,6 +55,14 @@ def test_texts_come_back_and_further_segmentations_are_next_best(spark, pieces):
     assert encode_texts(docs.limit(0), pieces).count() == 0
 
 
+def test_long_texts_without_spaces(pieces):
+    # With rounding errors in the scores, equal paths would look different and the search would never end.
+    for text in ("a" * 100_000, "ab" * 50_000, "thenation" * 10_000):
+        found = n_best(pieces, text, 4)
+        assert len(found) == 4 and all("".join(pieces.texts[p] for p in path) == text for _, path in found)
+        assert [score for score, _ in found] == [sum(pieces.scores[p] for p in path) for _, path in found]
+
+
 @pytest.mark.parametrize("table", ["odd", "sf0.01"])
 def test_all_documents_come_back(spark, data_root, table):
     folder = f"{data_root}/{table}"
