@@ -1,7 +1,8 @@
 """Write token sequences in one random order that training can read front to back.
 
-Documents become token ids, cut into sequences of a fixed length; the last one of a document
-is padded. Sequences are numbered from 0 to N - 1, and a keyed Feistel network permutes these
+Documents become token ids with an end mark, laid end to end within each task and cut into
+sequences of a fixed length, so only a task's last sequence is padded. Each sequence knows the
+runs of documents in it. Sequences are numbered from 0 to N - 1, and a keyed Feistel network permutes these
 numbers: it permutes the next even power of two, and a number that lands at N or above walks
 on until it falls below. So every sequence gets a slot of its own without any sort by random
 numbers, and the key alone decides the order.
@@ -9,7 +10,8 @@ numbers, and the key alone decides the order.
 Slots are partitioned by range into shards of ``SHARD_SLOTS`` records, and each shard is written
 as one binary file. All records have the same stride, a record and ``RECORD_END``, so record k of
 a shard starts at k times the stride, and reading resumes from any slot.
-A null or empty text has no sequence. Rows may repeat; only ``doc_id`` and ``text`` are read.
+The records are shuffled once, to be written; the returned slots leave them out.
+A null or empty text is in no sequence. Rows may repeat; only ``doc_id`` and ``text`` are read.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from faqlens.llm.word_hashes import mix, text_slices
 from faqlens.sources.storage import new_work_dir, write_table
@@ -37,8 +40,8 @@ SHARD_SLOTS = 8192
 RECORD_END = "\n\n"
 #: Records fetched at once when reading.
 READ_RECORDS = 256
-#: A free id of the vocabulary that fits two bytes, after the last token of a document.
-PAD_ID = 50256
+#: A free id of the vocabulary that fits two bytes: a document's end mark, and padding.
+END_ID = 50256
 ROUNDS, KEY = 4, 20_270_109
 
 
@@ -64,29 +67,50 @@ def permuted(numbers: np.ndarray, n: int, key: int = KEY) -> np.ndarray:
 
 
 def token_sequences(docs: DataFrame, ranks: dict[bytes, int], length: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``doc_id, part, n_tokens, record``: each document's ids as two-byte little-endian records."""
+    """``n_tokens, runs, record``: sequences of two-byte little-endian ids.
+
+    Each of ``runs`` says that ``size`` tokens of ``doc_id``, from its ``start``-th on, lie in
+    the record one after another.
+    """
+    kind = docs.schema["doc_id"].dataType
+    runs_type = pa.list_(pa.struct([("doc_id", to_arrow_type(kind)), ("start", pa.int64()), ("size", pa.int32())]))
+
+    def shaped(made: list[tuple[list[np.ndarray], list[tuple]]]) -> pa.RecordBatch:
+        joined = [np.concatenate(ids) for ids, _ in made]
+        return pa.record_batch(
+            {
+                "n_tokens": pa.array([len(ids) for ids in joined], pa.int32()),
+                "runs": pa.array([[{"doc_id": d, "start": a, "size": n} for d, a, n in runs] for _, runs in made], runs_type),
+                "record": pa.array([np.pad(ids, (0, length - len(ids)), constant_values=END_ID).tobytes() for ids in joined], pa.binary()),
+            }
+        )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        parts, runs, free = [], [], length
         for batch in (part for whole in batches for part in text_slices(whole)):
-            rows, parts, sizes, records = [], [], [], []
-            for row, text in enumerate(batch["text"].to_pylist()):
-                ids = np.array(encoding.encode_ordinary(text or ""), "<u2")
-                for part, start in enumerate(range(0, len(ids), length)):
-                    own = ids[start : start + length]
-                    rows.append(row)
-                    parts.append(part)
-                    sizes.append(len(own))
-                    records.append(np.pad(own, (0, length - len(own)), constant_values=PAD_ID).tobytes())
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(rows, pa.int64())), "part": pa.array(parts, pa.int32()), "n_tokens": pa.array(sizes, pa.int32()), "record": pa.array(records, pa.binary())})
-
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, part int, n_tokens int, record binary")
+            made = []
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                ids, start = np.array([*encoding.encode_ordinary(text), END_ID] if text else [], "<u2"), 0
+                while start < len(ids):
+                    own = ids[start : start + free]
+                    parts.append(own)
+                    runs.append((doc_id, start, len(own)))
+                    start, free = start + len(own), free - len(own)
+                    if not free:
+                        made.append((parts, runs))
+                        parts, runs, free = [], [], length
+            yield shaped(made)
+        if parts:
+            yield shaped([(parts, runs)])
+
+    return docs.select("doc_id", "text").mapInArrow(encode, f"n_tokens int, runs array<struct<doc_id {kind.simpleString()}, start long, size int>>, record binary")
 
 
 def in_training_order(sequences: DataFrame, key: int = KEY) -> DataFrame:
-    """``sequences`` with their ``slot``, ``shard`` and ``offset`` in the shard, in slot order."""
+    """``sequences`` with their ``slot``, their ``shard`` and their ``offset`` in the shard's file."""
     # Row numbers hold the partition above and the place in it below; writing them fixes both.
-    rows = write_table(sequences.withColumn("row", F.monotonically_increasing_id()), "sequences")
+    rows = write_table(sequences.withColumn("row", F.monotonically_increasing_id()), "sequences", compression="zstd")
     part, place = F.shiftright("row", 33), F.col("row").bitwiseAND(F.lit((1 << 33) - 1))
     sizes = rows.groupBy(part.alias("of")).count()
     before = Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)
@@ -99,14 +123,8 @@ def in_training_order(sequences: DataFrame, key: int = KEY) -> DataFrame:
 
     # One row of two numbers per partition.
     numbered = rows.withColumn("of", part).join(F.broadcast(starts), "of").withColumn("slot", slot(F.col("start") + place))
-    shard = F.floor(F.col("slot") / SHARD_SLOTS).cast("long")
     stride = F.octet_length("record") + len(RECORD_END)
-    shards = max(1, -(-n // SHARD_SLOTS))
-    return (
-        numbered.select(*sequences.columns, "slot", shard.alias("shard"), (F.pmod("slot", F.lit(SHARD_SLOTS)) * stride).alias("offset"))
-        .repartitionById(shards, F.col("shard").cast("int"))
-        .sortWithinPartitions("slot")
-    )
+    return numbered.select(*sequences.columns, "slot", F.floor(F.col("slot") / SHARD_SLOTS).cast("long").alias("shard"), (F.pmod("slot", F.lit(SHARD_SLOTS)) * stride).alias("offset"))
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:
@@ -115,7 +133,9 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     Partition k holds shard k. A file appears only once its task has ended well, so a task that
     is repeated leaves no second copy.
     """
-    ordered.select(F.col("record").cast("string")).write.text(path, compression="none", lineSep=RECORD_END)
+    shards = (ordered.agg(F.max("shard")).first()[0] or 0) + 1
+    records = ordered.select("shard", "slot", "record").repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
+    records.select(F.col("record").cast("string")).write.text(path, compression="none", lineSep=RECORD_END)
 
 
 def read_from_slot(spark: SparkSession, path: str, slot: int, length: int = SEQUENCE_TOKENS) -> Iterator[np.ndarray]:
@@ -144,8 +164,8 @@ def read_from_slot(spark: SparkSession, path: str, slot: int, length: int = SEQU
 
 
 def document_training_order(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents' token sequences in training order, also written as shards."""
+    """The place in training order of all documents' token sequences, which are written as shards."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     ordered = in_training_order(token_sequences(docs, load_ranks()))
     write_shards(ordered, new_work_dir(spark, "shards"))
-    return ordered
+    return ordered.drop("record")
