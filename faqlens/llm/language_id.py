@@ -107,7 +107,13 @@ def training_windows(docs: DataFrame) -> pd.DataFrame:
     """``lang, window`` of a bounded sample of the labelled texts."""
     draw = Window.partitionBy("lang").orderBy("draw", "doc_id")
     ids = docs.filter("lang is not null and text is not null").select("doc_id", "lang", F.xxhash64("doc_id", F.lit(2)).alias("draw"))
-    chosen = ids.withColumn("place", F.row_number().over(draw)).filter(F.col("place") <= TEXTS_PER_LANGUAGE)
+    # Draws are spread evenly, so those below this bound are about three times as many as the sample
+    # takes; only these are ranked, however common a language is. The network has an output for
+    # each language, so their counts are few.
+    share = F.least(F.lit(1.0), 3.0 * TEXTS_PER_LANGUAGE / F.col("count"))
+    bounds = ids.groupBy(F.col("lang").alias("of")).count().select("of", ((share - 0.5) * 2.0**64).alias("bound"))
+    low = ids.join(F.broadcast(bounds), (F.col("lang") == F.col("of")) & (F.col("draw") <= F.col("bound")))
+    chosen = low.withColumn("place", F.row_number().over(draw)).filter(F.col("place") <= TEXTS_PER_LANGUAGE)
     few = chosen.select("doc_id", F.col("lang").alias("of")).distinct()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
