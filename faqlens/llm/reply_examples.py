@@ -89,23 +89,27 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     ``loss_sha256`` covers the trainable text of all examples in order. ``n_examples`` and
     ``context_chars`` count the examples and the characters of all their contexts.
     """
-    target = F.when(F.col("trainable"), F.struct("position", "text"))
-    digest = read_turns(format_conversations(turns)).groupBy("conv_id").agg(
+    transcripts = format_conversations(turns)
+    line = F.concat("role", F.lit("\n"), "text", F.lit("\n"))
+    whole = read_turns(transcripts).groupBy("conv_id").agg(
         F.count("*").alias("n_turns"),
-        F.sort_array(F.collect_list(F.struct("position", F.concat("role", F.lit("\n"), "text", F.lit("\n")).alias("line")))).alias("lines"),
-        F.sort_array(F.collect_list(target)).alias("targets"),
-        F.coalesce(F.sum(F.when(F.col("trainable"), F.length("text"))), F.lit(0)).alias("loss_chars"),
+        F.sort_array(F.collect_list(F.struct("position", line.alias("line")))).alias("lines"),
         F.max("end_chars").alias("formatted_chars"),
-        F.count_if("trainable").alias("n_examples"),
-        F.coalesce(F.sum(F.when(F.col("trainable"), F.col("context_chars"))), F.lit(0)).alias("context_chars"),
     )
-    return digest.select(
+    trained = reply_examples(transcripts).groupBy(F.col("conv_id").alias("of")).agg(
+        F.count("*").alias("n_examples"),
+        F.sort_array(F.collect_list(F.struct("position", "reply"))).alias("replies"),
+        F.sum(F.length("reply")).alias("loss_chars"),
+        F.sum("context_chars").alias("context_chars"),
+    )
+    none = lambda name: F.coalesce(F.col(name), F.lit(0)).alias(name)
+    return whole.join(trained, F.col("conv_id").eqNullSafe(F.col("of")), "left").select(
         "conv_id",
         "n_turns",
         F.sha2(F.array_join("lines.line", ""), 256).alias("turns_sha256"),
-        "loss_chars",
-        F.sha2(F.array_join("targets.text", ""), 256).alias("loss_sha256"),
+        none("loss_chars"),
+        F.sha2(F.coalesce(F.array_join("replies.reply", ""), F.lit("")), 256).alias("loss_sha256"),
         "formatted_chars",
-        "n_examples",
-        "context_chars",
+        none("n_examples"),
+        none("context_chars"),
     )
