@@ -37,24 +37,34 @@ SEQUENCE_TOKENS, END_ID = 2048, 1
 #: Larger slices share more words and take more memory.
 SLICE_BYTES = 4 << 20
 #: Rank offsets of up to so many rows, under 50 bytes each, are sent to every task.
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 200_000
 RUN = np.dtype([(name, np.int64) for name in ("length", "rank", "size", "sequence", "offset", "taken", "rest_rank")])
 
 
 def load_tokenizer(path: str | None = None) -> str:
-    """The JSON of a tokenizer that never joins characters over white space."""
+    """The JSON of a tokenizer that drops white space, ignores case and parts letters from other characters."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
-        return file.read()
+        text = file.read()
+    tokenizer = Tokenizer.from_str(text)
+    whole, parts = (tokenizer.encode_batch(words, add_special_tokens=False) for words in (["One, two"], ["one", ",", "two"]))
+    if whole[0].ids != [i for part in parts for i in part.ids]:
+        raise ValueError("the tokenizer does not encode words one by one")
+    return text
 
 
 def encode_words(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and where each text's ids start (and the last end).
 
-    Each distinct word is encoded once.
+    Each distinct word is encoded once, without the punctuation behind it. Words of plain letters
+    go straight to the vocabulary's merges, as nothing else in the tokenizer changes them.
     """
-    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    parted = pc.replace_substring_regex(pc.fill_null(texts, ""), r"([A-Za-z])([.,:;!?])", r"\1 \2")
+    words = pc.ascii_split_whitespace(parted)
     coded = words.flatten().dictionary_encode()
-    encoded = [one.ids for one in tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
+    plain = pc.match_substring_regex(coded.dictionary, "^[A-Za-z]+$")
+    others = iter(tokenizer.encode_batch_fast(coded.dictionary.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False))
+    merges = tokenizer.model
+    encoded = [[t.id for t in merges.tokenize(word)] if own else next(others).ids for word, own in zip(pc.ascii_lower(coded.dictionary).to_pylist(), plain.to_pylist())]
     sizes = np.array([len(ids) for ids in encoded], np.int64)
     flat = np.array([i for ids in encoded for i in ids], np.uint32)
     code = coded.indices.to_numpy()
