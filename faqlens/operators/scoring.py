@@ -15,7 +15,8 @@ matrix product computed with NumPy inside Spark tasks:
   (query block, corpus block) pair meets in one ``cogroup`` group, emits its local
   top-k, and a window merges blocks.
 
-Within a task, scores are formed per sub-batch whose dense size is capped, so memory
+Where only the best rows or those above a threshold are wanted, upper bounds per block of corpus
+rows (``block_bounds``) leave most pairs unscored, with the same result. Otherwise scores are formed per sub-batch whose dense size is capped. Memory
 per task is bounded whatever the input size. Ranking is by similarity rounded to nine
 decimals, descending, then corpus id ascending.
 """
@@ -32,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faqlens.operators.block_bounds import BoundedCorpus
 from faqlens.operators.index import FaqIndex
 
 CELL_BUDGET = 2_000_000  # dense (query x corpus) or (posting x corpus) cells per step
@@ -152,27 +154,17 @@ def _dense_t(cb: CorpusBlock, lo: int, hi: int) -> np.ndarray:
 
 
 def _dots_dense(cb: CorpusBlock, n_q, q_rows, q_feat, q_w) -> np.ndarray:
-    """Sparse queries times a dense corpus block: gather, scale, segment-sum."""
+    """Sparse queries times a dense corpus block."""
     dots = np.zeros((n_q, cb.n), dtype=np.float64)
     if len(q_rows) == 0 or cb.n == 0:
         return dots
+    # One query at a time: its few rows of the block stay in the processor's cache.
+    at = np.searchsorted(q_rows, np.arange(n_q + 1))
     for lo, hi in _dense_chunks(cb):
         dt = _dense_t(cb, lo, hi)
-        width = hi - lo
-        step = max(1, CELL_BUDGET // width)
-        start = 0
-        while start < len(q_rows):
-            end = min(len(q_rows), start + step)
-            # keep whole query rows inside one step
-            if end < len(q_rows):
-                end = int(np.searchsorted(q_rows, q_rows[end], "left"))
-                if end <= start:
-                    end = int(np.searchsorted(q_rows, q_rows[start], "right"))
-            r = q_rows[start:end]
-            g = dt[q_feat[start:end]] * q_w[start:end, None]
-            seg = np.flatnonzero(np.r_[True, r[1:] != r[:-1]])
-            dots[r[seg], lo:hi] = np.add.reduceat(g, seg, axis=0)
-            start = end
+        for i, (a, b) in enumerate(zip(at[:-1], at[1:])):
+            if a < b:
+                dots[i, lo:hi] = q_w[a:b] @ dt[q_feat[a:b]]
     return dots
 
 
@@ -298,12 +290,28 @@ def _score(cb: CorpusBlock, n_q, q_rows, q_feat, q_w, self_ids, spec: ScoreSpec)
     return rows, cols, np.zeros(len(rows), dtype=np.int64), sim
 
 
-def score_table(cb: CorpusBlock, batch, key_cols, idf_word, idf_char, spec: ScoreSpec) -> pa.RecordBatch:
-    """Score every row of an Arrow batch of queries; one output row per selected pair."""
-    n, rows, feat, weight = weigh_counts(batch.column("wc"), batch.column("cc"), idf_word, idf_char)
-    self_all = None
-    if spec.exclude_self or spec.only_greater:
-        self_all = np.asarray(batch.column("self_id").to_numpy(zero_copy_only=False), dtype=np.int64)
+_BOUNDED: dict[str, BoundedCorpus | None] = {}
+
+
+def bounded_corpus(cb: CorpusBlock) -> BoundedCorpus | None:
+    """The corpus with its block bounds, kept for a worker's next batches; null if they take too much memory."""
+    if cb.token not in _BOUNDED:
+        _BOUNDED.clear()
+        _BOUNDED[cb.token] = BoundedCorpus(cb.ids, cb.offsets, cb.feat, cb.weight, cb.norms, cb.width, cb.word_width) if BoundedCorpus.fits(cb.feat, cb.n) else None
+    return _BOUNDED[cb.token]
+
+
+def _search(corpus: BoundedCorpus, n, rows, feat, weight, self_ids, spec: ScoreSpec):
+    """Selected pairs of all queries with their ranks and similarities, and how many pairs were scored."""
+    least = -np.inf if spec.threshold is None else round(spec.threshold * ROUND_SCALE)
+    k = spec.k if spec.mode == "topk" else None
+    query, row, similarity, scored = corpus.search(n, rows, feat, weight, k, least, self_ids, spec.only_greater, spec.word_candidates)
+    rank = np.arange(len(query)) - np.searchsorted(query, query) + 1 if k else np.zeros(len(query), np.int64)
+    return query, row, rank, similarity, scored
+
+
+def _score_all(cb: CorpusBlock, n, rows, feat, weight, self_all, spec: ScoreSpec):
+    """Selected pairs with their ranks and similarities, after scoring every pair."""
     per_row = np.bincount(rows, minlength=n)
     cells_per_row = max(1, cb.n)
     out_q, out_c, out_s, out_r = [], [], [], []
@@ -322,12 +330,27 @@ def score_table(cb: CorpusBlock, batch, key_cols, idf_word, idf_char, spec: Scor
         start = end
     qi = np.concatenate(out_q) if out_q else np.zeros(0, dtype=np.int64)
     ci = np.concatenate(out_c) if out_c else np.zeros(0, dtype=np.int64)
+    parts = [np.concatenate(p) if p else np.zeros(0, kind) for p, kind in ((out_r, np.int64), (out_s, float))]
+    return qi, ci, *parts
+
+
+def score_table(cb: CorpusBlock, batch, key_cols, idf_word, idf_char, spec: ScoreSpec) -> pa.RecordBatch:
+    """Score every row of an Arrow batch of queries; one output row per selected pair."""
+    n, rows, feat, weight = weigh_counts(batch.column("wc"), batch.column("cc"), idf_word, idf_char)
+    self_all = None
+    if spec.exclude_self or spec.only_greater:
+        self_all = np.asarray(batch.column("self_id").to_numpy(zero_copy_only=False), dtype=np.int64)
+    corpus = bounded_corpus(cb) if cb.n and spec.mode != "positive" else None
+    if corpus:
+        qi, ci, rank, sim, _ = _search(corpus, n, rows, feat, weight, self_all, spec)
+    else:
+        qi, ci, rank, sim = _score_all(cb, n, rows, feat, weight, self_all, spec)
     keys = batch.select(key_cols).take(pa.array(qi, type=pa.int64()))
     cols = [keys.column(i) for i in range(len(key_cols))]
     cols += [
         pa.array(cb.ids[ci], type=pa.int64()),
-        pa.array(np.concatenate(out_s) if out_s else np.zeros(0), type=pa.float64()),
-        pa.array(np.concatenate(out_r) if out_r else np.zeros(0, dtype=np.int64), type=pa.int32()),
+        pa.array(sim, type=pa.float64()),
+        pa.array(rank, type=pa.int32()),
     ]
     return pa.RecordBatch.from_arrays(cols, names=[*key_cols, "cid", "similarity", "rank"])
 
@@ -396,6 +419,25 @@ def score(
     )
 
 
+def scored_pairs(index: FaqIndex, queries: DataFrame, ks: tuple[int, ...]) -> DataFrame:
+    """``k, n_texts, n_pairs, n_scored``: how many pairs finding the best ``k`` rows looks at.
+
+    For corpora that are sent to every task, from one row per query in ``queries`` (``wc``, ``cc``).
+    """
+    bc, n_rows = _corpus_broadcast(index, index.rows.select(index.id_col, "wc", "cc"), True), index.n_docs
+
+    def run(batches):
+        block, iw, ic = bc.value
+        for batch in batches:
+            weighed = weigh_counts(batch.column("wc"), batch.column("cc"), iw, ic)
+            corpus = bounded_corpus(block)
+            scored = [_search(corpus, *weighed, None, ScoreSpec(k=k))[-1] if corpus else len(batch) * block.n for k in ks]
+            yield pa.record_batch({"k": pa.array(ks, pa.int32()), "n": pa.array([len(batch)] * len(ks), pa.int64()), "scored": pa.array(scored, pa.int64())})
+
+    totals = queries.select("wc", "cc").mapInArrow(run, "k int, n long, scored long").groupBy("k")
+    return totals.agg(F.sum("n").alias("n_texts"), (F.sum("n") * n_rows).alias("n_pairs"), F.sum("scored").alias("n_scored"))
+
+
 def _corpus_broadcast(index: FaqIndex, corpus: DataFrame, cacheable: bool):
     """Broadcast the weighted corpus once per index (reused by every micro-batch)."""
     cached = getattr(index, "_broadcast", None)

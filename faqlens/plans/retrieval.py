@@ -17,7 +17,7 @@ from faqlens.operators import answer as ans
 from faqlens.operators import features
 from faqlens.operators.index import FaqIndex, build_index, normalised_corpus, query_features, query_postings
 from faqlens.operators.index import prepare_queries as prep_queries
-from faqlens.operators.scoring import ScoreSpec
+from faqlens.operators.scoring import ScoreSpec, scored_pairs
 from faqlens.sources.tables import distinct_messages, read_table
 
 WIDE_BUCKETS = 262_144
@@ -255,3 +255,15 @@ def answer_questions_word_candidates(spark: SparkSession, data_dir: str) -> Data
     return out.filter(F.col("query_norm").isNotNull()).select(
         "msg_id", "qa_id", "matched_question", "response", "similarity"
     )
+
+
+def scoring_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of all pairs of a distinct message text and a corpus row exact answering has to score.
+
+    One row for the single best match and one for the three best; ``share`` tells when the
+    block bounds stop paying and the corpus needs another layout.
+    """
+    index = corpus_index(spark, data_dir)
+    texts = messages(spark, data_dir).select("text").filter("text is not null").distinct()
+    queries = query_features(index, prep_queries(texts.repartition(ans.cpu_partitions(texts)), "text", index.rules))
+    return scored_pairs(index, queries, (1, 3)).withColumn("share", F.col("n_scored") / F.col("n_pairs"))
