@@ -28,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from faqlens.llm.word_hashes import text_slices
 from faqlens.sources.storage import write_table
@@ -38,6 +39,10 @@ SEQUENCE_TOKENS, END_ID = 2048, 1
 SLICE_BYTES = 4 << 20
 #: Rank offsets of up to so many rows, under 50 bytes each, are sent to every task.
 BROADCAST_ROWS = 200_000
+#: Letters that are one character in every normal form that composes.
+LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+_BYTES = ByteLevel(add_prefix_space=False, use_regex=False)
+SPELLED = {code: _BYTES.pre_tokenize_str(chr(code).lower())[0][0] for code in range(ord("A"), ord("ÿ") + 1) if chr(code).isalpha()}
 RUN = np.dtype([(name, np.int64) for name in ("length", "rank", "size", "sequence", "offset", "taken", "rest_rank")])
 
 
@@ -55,22 +60,26 @@ def load_tokenizer(path: str | None = None) -> str:
 def encode_words(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and where each text's ids start (and the last end).
 
-    Each distinct word is encoded once, without the punctuation behind it. Words of plain letters
-    go straight to the vocabulary's merges, as nothing else in the tokenizer changes them.
+    Each distinct word is encoded once, without the punctuation behind it. Words of Latin letters
+    go straight to the vocabulary's merges: all that the tokenizer changes in them is case, and
+    ``SPELLED`` has their letters as the merges know them.
     """
     parted = pc.replace_substring_regex(pc.fill_null(texts, ""), r"([A-Za-z])([.,:;!?])", r"\1 \2")
     words = pc.ascii_split_whitespace(parted)
     coded = words.flatten().dictionary_encode()
-    plain = pc.match_substring_regex(coded.dictionary, "^[A-Za-z]+$")
+    plain = pc.match_substring_regex(coded.dictionary, f"^[{LATIN}]+$")
     others = iter(tokenizer.encode_batch_fast(coded.dictionary.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False))
     merges = tokenizer.model
-    encoded = [[t.id for t in merges.tokenize(word)] if own else next(others).ids for word, own in zip(pc.ascii_lower(coded.dictionary).to_pylist(), plain.to_pylist())]
-    sizes = np.array([len(ids) for ids in encoded], np.int64)
-    flat = np.array([i for ids in encoded for i in ids], np.uint32)
+    flat: list[int] = []
+    stops = [0]
+    for word, own in zip(coded.dictionary.to_pylist(), plain.to_pylist()):
+        flat += [t.id for t in merges.tokenize(word.translate(SPELLED))] if own else next(others).ids
+        stops.append(len(flat))
+    first, sizes = np.array(stops[:-1], np.int64), np.diff(stops)
     code = coded.indices.to_numpy()
     own = sizes[code]
     ends = np.concatenate([[0], np.cumsum(own)])
-    ids = flat[np.repeat((np.cumsum(sizes) - sizes)[code] - ends[:-1], own) + np.arange(ends[-1])]
+    ids = np.array(flat, np.uint32)[np.repeat(first[code] - ends[:-1], own) + np.arange(ends[-1])]
     starts = words.offsets.to_numpy()
     return ids, ends[starts - starts[0]]
 

@@ -39,7 +39,7 @@ def check(rows, documents, length):
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text(st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from("aZJ.,;' \t\n\x0b\u030c\u0308'sé٣ß<|>")), max_size=30), max_size=5))
 def test_words_encode_like_whole_texts(texts):
-    texts = [*texts, "x <|endoftext|>y", ""]
+    texts = [*texts, "x <|endoftext|>y", "", "Élan ÀÿßØ naïve. Œuf"]
     ids, at = encode_words(TOKENIZER, pa.array(texts, pa.string()))
     assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [token_ids(t)[:-1] for t in texts]
 
