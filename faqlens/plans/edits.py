@@ -2,25 +2,23 @@
 the edits do to answers.
 
 The corpus at a moment is the stored one with each entry's last edit before that moment.
-Jobs over many days build one index per day and answer that day's messages with it; days with
-equal corpora share an index.
+Jobs over many days answer each day's messages with the index of the corpus as that day began;
+``operators/dated_index.py`` makes all these indexes at once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faqlens.functions.rules import RuleSet
-from faqlens.operators import answer as ans
 from faqlens.operators import sessions
-from faqlens.operators.index import FaqIndex, build_index
+from faqlens.operators.dated_index import DatedIndex, build_dated_index, dated_matches
+from faqlens.operators.index import build_index
 from faqlens.plans.retrieval import messages, rules_of
 from faqlens.sources import index_store
-from faqlens.sources.storage import materialize, new_work_dir
+from faqlens.sources.storage import materialize, new_work_dir, write_table
 from faqlens.sources.tables import distinct_messages, read_table, utc_day
 
 ENTRY = ["question", "response", "category"]
@@ -60,55 +58,59 @@ def refresh_saved_index(spark: SparkSession, index_path: str, data_dir: str) ->
     return index_store.saved_postings(spark, index_path)
 
 
-def daily_indexes(spark: SparkSession, data_dir: str, rules: RuleSet, days: list[dt.date]) -> Iterator[tuple[dt.date, FaqIndex]]:
-    """The index of the corpus as each day begins, for days in ascending order."""
-    corpus, edits = read_table(spark, data_dir, "qa_pairs"), read_table(spark, data_dir, "qa_edits")
-    edit_days = {r.day for r in edits.select(utc_day("edited_at").alias("day")).distinct().collect()}
-    index, built = None, None
-    for day in days:
-        if index is None or any(built <= d < day for d in edit_days):
-            index, built = build_index(edited_corpus(corpus, edits, dt.datetime.combine(day, dt.time())), rules), day
-        yield day, index
+def entry_versions(corpus: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every wording of every entry: ``qa_id, question, response`` with the days whose index holds it.
+
+    It is in the indexes from day ``since`` until before day ``until``; null means no limit. An
+    edit counts from the next day on, and of an entry's edits on one day only the last.
+    """
+    last = edits.filter("edited_at is not null").groupBy("qa_id", F.date_add(utc_day("edited_at"), 1).alias("since")).agg(F.max(F.struct("edited_at", "edit_id", "deleted", *ENTRY)).alias("edit"))
+    edited = last.withColumn("until", F.lead("since").over(Window.partitionBy("qa_id").orderBy("since")))
+    untouched = last.groupBy("qa_id").agg(F.min("since").alias("until"))
+    stored = corpus.select("qa_id", *ENTRY).distinct().join(untouched, "qa_id", "left")
+    columns = ["qa_id", "question", "response", "since", "until"]
+    kept = edited.filter("not coalesce(edit.deleted, false)").select("qa_id", "edit.question", "edit.response", "since", "until")
+    return stored.withColumn("since", F.lit(None).cast("date")).select(*columns).union(kept)
 
 
-def _days(rows: DataFrame) -> list[dt.date]:
-    """The calendar days among ``rows``, ascending: as many as the log has days."""
-    return sorted(r.day for r in rows.filter("day is not null").select("day").distinct().collect())
+def daily_index(spark: SparkSession, data_dir: str) -> DatedIndex:
+    """The indexes of the corpus as each day begins."""
+    versions = entry_versions(read_table(spark, data_dir, "qa_pairs"), read_table(spark, data_dir, "qa_edits"))
+    return build_dated_index(versions, rules_of(spark, data_dir))
 
 
 def faq_bot_daily_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The batch bot with an index per day; writes the answers table, replacing an earlier run's."""
+    """The batch bot with an index per day; writes the answers table, replacing an earlier run's.
+
+    All answers are computed before the earlier table is touched, so a run that fails on the way
+    leaves it as it was. Without messages the new table is empty.
+    """
     path = output or new_work_dir(spark, "daily_answers")
+    index = daily_index(spark, data_dir)
     msgs = distinct_messages(read_table(spark, data_dir, "chat_messages"), ["msg_id", "session_id", "seq", "text", "sent_at"])
-    kept = materialize(sessions.until_exit(msgs).select("msg_id", "text", utc_day("sent_at").alias("day")))
-    mode = "overwrite"
-    for day, index in daily_indexes(spark, data_dir, rules_of(spark, data_dir), _days(kept)):
-        answers = ans.answer_messages(index, kept.filter(F.col("day") == day), carry=("day",)).withColumnRenamed("day", "index_date")
-        columns = ["msg_id", "index_date", "query_norm", "qa_id", "matched_question", "response", "similarity"]
-        answers.select(*columns).write.mode(mode).parquet(path)
-        mode = "append"
+    dated = sessions.until_exit(msgs).select("msg_id", "text", utc_day("sent_at").alias("index_date")).filter("index_date is not null")
+    kept = materialize(dated.withColumn("period", index.period(F.col("index_date"))))
+    entries = index.rows.select("qa_id", "first", "stop", F.col("question_norm").alias("matched_question"), "response")
+    in_force = (F.col("m.qa_id") == F.col("e.qa_id")) & (F.col("first") <= F.col("period")) & (F.col("stop") > F.col("period"))
+    answers = kept.join(dated_matches(index, kept), ["text", "period"], "left").alias("m").join(entries.alias("e"), in_force, "left")
+    answers = answers.select("msg_id", "index_date", "query_norm", "m.qa_id", "matched_question", "response", "similarity")
+    write_table(answers, "daily_answers_made").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def answer_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many messages match another entry than under the index of the day before."""
-    dated = messages(spark, data_dir, ("msg_id", "text", "sent_at")).filter("text is not null").select("msg_id", "text", utc_day("sent_at").alias("day"))
-    counted = materialize(dated.groupBy("day", "text").count())
-    days = _days(counted)
-    wanted = sorted({d - dt.timedelta(days=back) for d in days for back in (0, 1)})
-    changes, previous = [], (None, None)
-    for day, index in daily_indexes(spark, data_dir, rules_of(spark, data_dir), wanted):
-        if day in days and previous[1] is not index:
-            texts = counted.filter(F.col("day") == day)
-            new, old = (ans.match_texts(i, texts).select("text", F.col("qa_id").alias(name)) for i, name in ((index, "new"), (previous[1], "old")))
-            changed = texts.join(new, "text").join(old, "text").filter("new <> old").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-            changes.append((day, changed))
-        previous = (day, index)
-    found = spark.createDataFrame(changes, "day date, n_changed long")
-    totals = counted.filter("day is not null").groupBy("day").agg(F.sum("count").alias("n_messages"))
-    return totals.join(found, "day", "left").select(
-        "day", "n_messages", F.coalesce("n_changed", F.lit(0)).alias("n_changed"), (F.coalesce("n_changed", F.lit(0)) / F.col("n_messages")).alias("share_changed")
-    )
+    index = daily_index(spark, data_dir)
+    dated = messages(spark, data_dir, ("msg_id", "text", "sent_at")).filter("text is not null").select("text", utc_day("sent_at").alias("day")).filter("day is not null")
+    periods = {"new": index.period(F.col("day")), "old": index.period(F.date_sub("day", 1))}
+    counted = materialize(dated.groupBy("day", "text").count().withColumns(periods))
+    affected = counted.filter("new <> old")
+    found = write_table(dated_matches(index, affected.select("text", F.explode(F.array("new", "old")).alias("period"))).select("text", "period", "qa_id"), "dated_matches")
+    new, old = (found.select("text", F.col("period").alias(when), F.col("qa_id").alias(f"{when}_id")) for when in periods)
+    changed = affected.join(new, ["text", "new"]).join(old, ["text", "old"]).filter("not (new_id <=> old_id)").groupBy("day").agg(F.sum("count").alias("n_changed"))
+    totals = counted.groupBy("day").agg(F.sum("count").alias("n_messages"))
+    n_changed = F.coalesce("n_changed", F.lit(0))
+    return totals.join(changed, "day", "left").select("day", "n_messages", n_changed.alias("n_changed"), (n_changed / F.col("n_messages")).alias("share_changed"))
 
 
 # Plain-SQL statement (DuckDB) of merge_corpus_edits, for tests.

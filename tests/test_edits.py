@@ -5,10 +5,12 @@ import datetime as dt
 import duckdb
 import pytest
 
+from faqlens.operators.answer import match_texts
+from faqlens.operators.dated_index import dated_matches
 from faqlens.operators.index import build_index
 from faqlens.plans import answer_log, bot, edits, retrieval
 from faqlens.sources import index_store
-from faqlens.sources.tables import SCHEMAS
+from faqlens.sources.tables import SCHEMAS, read_table
 
 DAY = dt.datetime(2026, 3, 1, 12)
 
@@ -58,6 +60,35 @@ def test_each_day_has_its_own_index(spark, month):
     assert all((got[i].qa_id, got[i].similarity) == first[i] for i in (10, 11, 12, 14))
 
 
+def test_every_period_equals_an_index_of_its_own(spark, odd):
+    corpus, changes = (read_table(spark, odd, t) for t in ("qa_pairs", "qa_edits"))
+    rules = retrieval.rules_of(spark, odd)
+    index = edits.daily_index(spark, odd)
+    texts = retrieval.messages(spark, odd).select("text").distinct().limit(300).collect()
+    for period in (0, len(index.changes) // 2, len(index.changes)):
+        day = index.changes[period - 1] if period else index.changes[0] - dt.timedelta(days=1)
+        own = build_index(edits.edited_corpus(corpus, changes, dt.datetime.combine(day, dt.time())), rules)
+        assert index.at(period).n_docs == own.n_docs
+        assert canon(index.at(period).word_idf.collect()) == canon(own.word_idf.collect())
+        asked = spark.createDataFrame([(r.text, period) for r in texts], "text string, period int")
+        want = canon(match_texts(own, asked).select("text", "qa_id", "similarity").collect())
+        for limit in (10**9, 0) if period == 0 else (10**9,):
+            assert canon(dated_matches(index, asked, limit).select("text", "qa_id", "similarity").collect()) == want
+
+
+def test_days_without_messages_or_entries(spark, month):
+    log = spark.read.parquet(f"{month}/chat_messages.parquet")
+    empty, bare = f"{month}/empty", f"{month}/bare"
+    for folder, messages, pairs in ((empty, 0, 3), (bare, 99, 0)):
+        for name in ("suffix_rules", "qa_edits"):
+            read_table(spark, month, name).write.parquet(f"{folder}/{name}.parquet")
+        log.limit(messages).write.parquet(f"{folder}/chat_messages.parquet")
+        read_table(spark, month, "qa_pairs").limit(pairs).write.parquet(f"{folder}/qa_pairs.parquet")
+    assert edits.faq_bot_daily_index(spark, empty).count() == 0
+    got = {r.msg_id: r for r in edits.faq_bot_daily_index(spark, bare).collect()}
+    assert got[10].qa_id is None and got[10].query_norm == "ab" and got[20].response == "r4"
+
+
 def test_drift_follows_the_day_after_an_edit(spark, month):
     got = {r.day.day: (r.n_messages, r.n_changed) for r in edits.answer_drift_daily(spark, month).collect()}
     assert got[1] == (4, 0) and got[2][0] == 4 and got[2][1] >= 1 and got[3][1] >= 1
