@@ -2,88 +2,90 @@
 
 Within a session ``seq`` numbers messages from 1, and every copy of one position carries
 the same text. A message at position s may be passed on once positions 1..s-1 have all
-been seen and none of them, nor the message itself, is an exit. So the state keeps, per
-session: message ids already seen (redelivered copies are dropped here), the positions
-seen, the smallest exit position, and the messages still waiting for an earlier
-position. Messages at or after the exit are dropped the moment the exit is known, even
-when they arrived first.
+been seen and none of them, nor the message itself, is an exit.
+
+State is typed and keyed, so a message reads and writes its own entries only: the session's
+progress, the ids already seen (redelivered copies are dropped here), and messages that wait for
+an earlier position. A message that arrives in order never enters the waiting ones.
 
 Positions missing in between hold later messages back however long they take, so no message
 that follows an exit is ever let through. State never expires: a copy or a late message may
-come at any time. Once an exit is known and all positions before it were seen, only the exit
-and the ids before it remain, which is all that a later row can be checked against.
+come at any time. A session whose exit was reached keeps its progress and ids, and nothing waits.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-import pandas as pd
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType())])
 
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, which keyed state needs.
 
-def _load(state) -> dict:
-    if state.exists:
-        return json.loads(state.get[0])
-    return {"ids": [], "front": 0, "ahead": [], "exit": None, "waiting": []}
+    A stream takes its settings along when it starts, so the session's own are put back.
+    """
+    before = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(PROVIDER, before)
 
 
-def make_exit_cut(columns: list[str], exit_word: str):
-    """Build the ``applyInPandasWithState`` function for the exit cut.
+class ExitCut(StatefulProcessor):
+    """Passes on each message before its session's exit, once.
 
-    ``columns`` are the message columns passed through; they must include ``msg_id``,
-    ``seq`` and ``text``. Timestamps travel as epoch microseconds inside the state, which
-    holds the last position up to which all were seen (``front``) and those seen beyond it.
+    ``schema`` has the message columns, with ``msg_id``, ``seq`` and ``text`` among them.
     """
 
-    def cut(key, batches, state):
-        st = _load(state)
-        ids, ahead, exit_seq = set(st["ids"]), set(st["ahead"]), st["exit"]
-        waiting = st["waiting"]
-        for pdf in batches:
-            for r in pdf.to_dict("records"):
-                mid, s = int(r["msg_id"]), int(r["seq"])
-                if mid in ids or (exit_seq is not None and s >= exit_seq):
-                    continue
-                ids.add(mid)
-                ahead.add(s)
-                text = r["text"]
-                if isinstance(text, str) and text.lower() == exit_word:
-                    exit_seq = s
-                waiting.append(_portable(r))
-        front = st["front"]
-        while front + 1 in ahead:
-            front += 1
-        before_exit = [r for r in waiting if exit_seq is None or r["seq"] < exit_seq]
-        out = [r for r in before_exit if r["seq"] <= front + 1]
-        keep = [r for r in before_exit if r["seq"] > front + 1]
-        ahead = sorted(s for s in ahead if s > front and (exit_seq is None or s < exit_seq))
-        state.update((json.dumps({"ids": sorted(ids), "front": front, "ahead": ahead, "exit": exit_seq, "waiting": keep}),))
-        if out:
-            yield _restore(pd.DataFrame(out, columns=columns))
-
-    return cut
-
-
-def _portable(r: dict) -> dict:
-    out = {}
-    for k, v in r.items():
-        if isinstance(v, pd.Timestamp):
-            out[k] = {"__us": int(v.value // 1000)}
-        elif v is None or (isinstance(v, float) and pd.isna(v)):
-            out[k] = None
-        elif hasattr(v, "item"):
-            out[k] = v.item()
-        else:
-            out[k] = v
-    return out
-
-
-def _restore(pdf: pd.DataFrame) -> pd.DataFrame:
-    for c in pdf.columns:
-        if pdf[c].map(lambda v: isinstance(v, dict) and "__us" in v).any():
-            us = pdf[c].map(lambda v: v["__us"] if isinstance(v, dict) else None)
-            pdf[c] = pd.to_datetime(us, unit="us")
-    return pdf
+    def __init__(self, schema: T.StructType, exit_word: str) -> None:
+        self.schema, self.exit_word = schema, exit_word
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        # All positions up to ``front`` were seen.
+        self.progress = handle.getValueState("progress", "front int, exit int")
+        self.seen = handle.getMapState("seen", "msg_id long", "seq int")
+        # Messages of one position have the places 0, 1, ...
+        self.waiting = handle.getMapState("waiting", "seq int, place int", self.schema)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        before = front, exit_seq = tuple(self.progress.get() or (0, None))
+        for row in rows:
+            if (exit_seq is not None and row.seq >= exit_seq) or self.seen.containsKey((row.msg_id,)):
+                continue
+            self.seen.updateValue((row.msg_id,), (row.seq,))
+            if row.text is not None and row.text.lower() == self.exit_word:
+                exit_seq = row.seq
+            elif row.seq <= front + 1:
+                yield row
+                front = max(front, row.seq)
+            else:
+                self.waiting.updateValue((row.seq, len(list(self._at(row.seq)))), tuple(row))
+                continue
+            while (exit_seq is None or front + 1 < exit_seq) and (released := list(self._at(front + 1))):
+                front += 1
+                for place, message in enumerate(released):
+                    self.waiting.removeKey((front, place))
+                    yield Row(*self.schema.names)(*message)
+            if front + 1 == exit_seq:
+                self.waiting.clear()
+        if (front, exit_seq) != before:
+            self.progress.update((front, exit_seq))
+
+    def _at(self, seq: int) -> Iterator[tuple]:
+        """The messages that wait at one position."""
+        place = 0
+        while self.waiting.containsKey((seq, place)):
+            yield self.waiting.getValue((seq, place))
+            place += 1
+
+    def close(self) -> None:
+        """Nothing is held outside the state."""
