@@ -51,10 +51,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_table(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
+def write_table(df: DataFrame, job: str, compression: str = "snappy", options: dict[str, str] | None = None) -> DataFrame:
     """Compute ``df`` once into a compressed table below the shared folder, and read it back."""
     path = new_work_dir(df.sparkSession, job)
-    df.write.parquet(path, compression=compression)
+    df.write.options(**options or {}).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
