@@ -10,7 +10,7 @@ numbers, and the key alone decides the order.
 Slots are partitioned by range into shards of ``SHARD_SLOTS`` records, and each shard is written
 as one binary file. All records have the same stride, a record and ``RECORD_END``, so record k of
 a shard starts at k times the stride, and reading resumes from any slot.
-The records are shuffled once, to be written; the returned slots leave them out.
+The records are shuffled once, compressed one by one, to be written; the returned slots leave them out.
 A null or empty text is in no sequence. Rows may repeat; only ``doc_id`` and ``text`` are read.
 """
 
@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -43,6 +44,8 @@ READ_RECORDS = 256
 #: A free id of the vocabulary that fits two bytes: a document's end mark, and padding.
 END_ID = 50256
 ROUNDS, KEY = 4, 20_270_109
+#: The sequence table is read twice and lies there until the shards are written, so it is packed tightly.
+TABLE_OPTIONS = {"parquet.compression.codec.zstd.level": "9"}
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -110,7 +113,7 @@ def token_sequences(docs: DataFrame, ranks: dict[bytes, int], length: int = SEQU
 def in_training_order(sequences: DataFrame, key: int = KEY) -> DataFrame:
     """``sequences`` with their ``slot``, their ``shard`` and their ``offset`` in the shard's file."""
     # Row numbers hold the partition above and the place in it below; writing them fixes both.
-    rows = write_table(sequences.withColumn("row", F.monotonically_increasing_id()), "sequences", compression="zstd")
+    rows = write_table(sequences.withColumn("row", F.monotonically_increasing_id()), "sequences", "zstd", TABLE_OPTIONS)
     part, place = F.shiftright("row", 33), F.col("row").bitwiseAND(F.lit((1 << 33) - 1))
     sizes = rows.groupBy(part.alias("of")).count()
     before = Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)
@@ -127,6 +130,17 @@ def in_training_order(sequences: DataFrame, key: int = KEY) -> DataFrame:
     return numbered.select(*sequences.columns, "slot", F.floor(F.col("slot") / SHARD_SLOTS).cast("long").alias("shard"), (F.pmod("slot", F.lit(SHARD_SLOTS)) * stride).alias("offset"))
 
 
+@F.pandas_udf("binary")
+def compressed(records: pd.Series) -> pd.Series:
+    """Each record on its own: after the shuffle its neighbours are others."""
+    return records.map(zstandard.ZstdCompressor().compress)
+
+
+@F.pandas_udf("binary")
+def decompressed(records: pd.Series) -> pd.Series:
+    return records.map(zstandard.ZstdDecompressor().decompress)
+
+
 def write_shards(ordered: DataFrame, path: str) -> None:
     """Write the records of ``in_training_order`` to the new folder ``path``, a file per shard.
 
@@ -134,8 +148,8 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     is repeated leaves no second copy.
     """
     shards = (ordered.agg(F.max("shard")).first()[0] or 0) + 1
-    records = ordered.select("shard", "slot", "record").repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
-    records.select(F.col("record").cast("string")).write.text(path, compression="none", lineSep=RECORD_END)
+    records = ordered.select("shard", "slot", compressed("record").alias("record")).repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
+    records.select(decompressed("record").cast("string")).write.text(path, compression="none", lineSep=RECORD_END)
 
 
 def read_from_slot(spark: SparkSession, path: str, slot: int, length: int = SEQUENCE_TOKENS) -> Iterator[np.ndarray]:
