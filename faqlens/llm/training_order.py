@@ -130,14 +130,12 @@ def in_training_order(sequences: DataFrame, key: int = KEY) -> DataFrame:
     return numbered.select(*sequences.columns, "slot", F.floor(F.col("slot") / SHARD_SLOTS).cast("long").alias("shard"), (F.pmod("slot", F.lit(SHARD_SLOTS)) * stride).alias("offset"))
 
 
-@F.pandas_udf("binary")
-def compressed(records: pd.Series) -> pd.Series:
+def _compressed(records: pd.Series) -> pd.Series:
     """Each record on its own: after the shuffle its neighbours are others."""
     return records.map(zstandard.ZstdCompressor().compress)
 
 
-@F.pandas_udf("binary")
-def decompressed(records: pd.Series) -> pd.Series:
+def _decompressed(records: pd.Series) -> pd.Series:
     return records.map(zstandard.ZstdDecompressor().decompress)
 
 
@@ -148,6 +146,7 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     is repeated leaves no second copy.
     """
     shards = (ordered.agg(F.max("shard")).first()[0] or 0) + 1
+    compressed, decompressed = (F.pandas_udf(f, "binary") for f in (_compressed, _decompressed))
     records = ordered.select("shard", "slot", compressed("record").alias("record")).repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
     records.select(decompressed("record").cast("string")).write.text(path, compression="none", lineSep=RECORD_END)
 
