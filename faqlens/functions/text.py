@@ -1,15 +1,23 @@
 """Column expressions for normalisation and tokenisation.
 
-Everything here is a native Spark expression (``regexp_replace``, ``split``, ``lower``),
-so it runs inside whole-stage code generation with no Python on the executors.
+Tokenisation is made of native Spark expressions (``regexp_replace``, ``split``, ``lower``). The
+suffix rules run in an Arrow function that works out each word once: texts share most of their
+words, and a chain of one ``regexp_replace`` per rule would search every text anew for each rule.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from faqlens.functions.rules import ENDING, PARTICLE, RuleSet, SuffixRule
+from faqlens.functions.rules import RuleSet, SuffixRule
+
+#: Words whose rewritten form a task remembers, about 20 MB.
+KNOWN_WORDS = 100_000
 
 _REGEX_META = set("\\^$.|?*+()[]{}-&~#<>=!:,/\"'%@`;")
 
@@ -46,25 +54,47 @@ def stage_start(col: Column) -> Column:
     return F.rtrim(col)
 
 
-def apply_stage(col: Column, rules: RuleSet, stage: str) -> Column:
-    """One normalisation stage: drop trailing spaces, then each rule in order."""
-    out = stage_start(col)
-    for rule in rules.stage(stage):
-        out = apply_rule(out, rule)
-    return out
+def _word_rewriter(rules: tuple[SuffixRule, ...]) -> Callable[[str], str]:
+    """Applies one stage's rules, in order, to a word."""
+    changes = [(rule.suffix, rule.replacement) for rule in rules if rule_applies(rule)]
+
+    @lru_cache(KNOWN_WORDS)
+    def rewrite(word: str) -> str:
+        for suffix, new in changes:
+            if suffix in word:
+                # A replacement may hold a space, which makes two words of one.
+                word = " ".join(w[: len(w) - len(suffix)] + new if w.endswith(suffix) else w for w in word.split(" "))
+        return word
+
+    return rewrite
+
+
+def _apply_stages(col: Column, *stages: tuple[SuffixRule, ...]) -> Column:
+    """Each stage drops trailing spaces, then applies its rules to every word. Null stays null."""
+
+    def rewrite_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        rewriters = [_word_rewriter(rules) for rules in stages]
+        for batch in batches:
+            texts = batch.to_pylist()
+            for rewrite in rewriters:
+                texts = [None if t is None else " ".join(map(rewrite, t.rstrip(" ").split(" "))) for t in texts]
+            yield pa.array(texts, pa.string())
+
+    # Spark repeats a deterministic function in every filter and column that uses its result.
+    return F.arrow_udf(rewrite_texts, "string").asNondeterministic()(col)
 
 
 def strip_particles(col: Column, rules: RuleSet) -> Column:
-    return apply_stage(col, rules, PARTICLE)
+    return _apply_stages(col, rules.particles)
 
 
 def stem_endings(col: Column, rules: RuleSet) -> Column:
-    return apply_stage(col, rules, ENDING)
+    return _apply_stages(col, rules.endings)
 
 
 def normalise(col: Column, rules: RuleSet) -> Column:
     """Particle stage, then ending stage. Null stays null."""
-    return stem_endings(strip_particles(col, rules), rules)
+    return _apply_stages(col, rules.particles, rules.endings)
 
 
 def fold_case(col: Column) -> Column:
