@@ -11,7 +11,7 @@ from faqlens.functions import text
 from faqlens.functions.rules import RuleSet
 from faqlens.operators import answer as ans
 from faqlens.operators import scoring
-from faqlens.operators.index import build_index
+from faqlens.operators.index import build_index, query_features
 from faqlens.operators.scoring import ScoreSpec
 from faqlens.plans import retrieval
 
@@ -245,3 +245,18 @@ def test_all_scores_and_top_three_match_mllib(spark, sf001):
         s = sim[row[r.msg_id]]
         order = np.lexsort((cid, -np.round(s, 9)))
         assert int(cid[order[r.rank - 1]]) == r.qa_id
+
+
+def test_many_matches_leave_a_task_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "PAIR_BUDGET", 6)
+    index = build_index(corpus(spark, [(i, f"ab c{i}", "r") for i in range(3)] + [(9, "x", "r")]), NO_RULES)
+    texts = spark.createDataFrame([(f"ab c{i % 3} {i}",) for i in range(7)], "query_norm string")
+    batch = scoring.pa.Table.to_batches(query_features(index, texts).select("query_norm", "wc", "cc").toArrow().combine_chunks())[0]
+    rows = index.rows.toArrow()
+    idf = index.word_idf_values, index.char_idf_values
+    block = scoring.corpus_block(rows["qa_id"].to_numpy(), rows["wc"], rows["cc"], *idf)
+    spec = ScoreSpec(mode="positive")
+    parts = list(scoring.score_batches(block, batch, ["query_norm"], *idf, spec))
+    assert max(map(len, parts)) <= 6
+    whole = scoring.score_table(block, batch, ["query_norm"], *idf, spec)
+    assert [r for p in parts for r in p.to_pylist()] == whole.to_pylist() and len(whole) > 6
