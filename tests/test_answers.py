@@ -260,3 +260,11 @@ def test_many_matches_leave_a_task_in_parts(spark, monkeypatch):
     assert max(map(len, parts)) <= 6
     whole = scoring.score_table(block, batch, ["query_norm"], *idf, spec)
     assert [r for p in parts for r in p.to_pylist()] == whole.to_pylist() and len(whole) > 6
+
+
+def test_hashed_vectors_are_not_broadcast(spark, sf001):
+    from faqlens.plans import approximate
+
+    plan = approximate.answer_questions_lsh(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "hashValue" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
